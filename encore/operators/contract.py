@@ -38,7 +38,17 @@ def rules() -> dict[str, Column]:
     }
 
 
-RULE_NAMES = list(rules())
+# The rule names, in report order.
+RULE_NAMES = [
+    "played_at_null",
+    "played_at_pattern",
+    "played_at_unparsed",
+    "track_id_null",
+    "track_name_null",
+    "artist_name_null",
+    "duration_null",
+    "duration_not_positive",
+]
 
 
 class ContractViolation(ValueError):
