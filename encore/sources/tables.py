@@ -123,9 +123,21 @@ class Warehouse:
     def rejected(self, schema: T.StructType) -> DataFrame:
         return self.table(REJECTED, schema)
 
-    def append(self, name: str, rows: DataFrame, schema: T.StructType) -> str:
-        """Append ``rows`` as one committed run; returns the run folder."""
-        path = f"{self.root}/{name}/run={uuid.uuid4().hex}"
+    def committed_run(self, name: str, prefix: str) -> str | None:
+        """The committed run of ``name`` whose id starts with ``prefix``, if any."""
+        runs = fs.committed_dirs(self.spark, f"{self.root}/{name}", f"run={prefix}")
+        return runs[0] if runs else None
+
+    def read_run(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def append(self, name: str, rows: DataFrame, schema: T.StructType, prefix: str = "") -> str:
+        """Append ``rows`` as one committed run; returns the run folder.
+
+        A ``prefix`` names the run after the unit of work that wrote it (a
+        micro-batch), so a retry of that unit can find what was committed.
+        """
+        path = f"{self.root}/{name}/run={prefix}{uuid.uuid4().hex}"
         writer = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("error")
         parts = self.PARTITIONS.get(name)
         if parts:

@@ -13,9 +13,9 @@ micro-batch is a batch job run through ``foreachBatch``:
    append the facts;
 5. optionally republish the stats document.
 
-Every append is keyed against what is already stored, so a micro-batch that
-is run again after a failure adds nothing twice, and a restart from the
-checkpoint reads only files not yet committed.
+Every append is keyed against what is already stored and named after its
+micro-batch, so a micro-batch that is run again after a failure adds nothing
+twice, and a restart from the checkpoint reads only files not yet committed.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from encore.plans.load import REJECTED_SCHEMA
 from encore.session import use_utc
 from encore.sources import landing, sinks
 from encore.sources.tables import FACTS, REJECTED, TRACKS, Warehouse, stage
+from encore.streaming.views import StreamViews, epoch_prefix
 
 # Files older than this, relative to the newest file seen, would otherwise be skipped.
 MAX_FILE_AGE = "36500d"
@@ -51,7 +52,13 @@ def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 
 class IngestBatch:
-    """The ``foreachBatch`` function of the ingest stream."""
+    """The ``foreachBatch`` function of the ingest stream.
+
+    Every append of micro-batch ``e`` is a run named after ``e``. A retry of
+    the batch (after a crash, Spark replays the same files under the same
+    id) reuses whatever that batch already committed instead of computing it
+    again, so each batch takes effect exactly once.
+    """
 
     def __init__(
         self,
@@ -60,47 +67,60 @@ class IngestBatch:
         stats_path: str | None = None,
         as_of=None,
         default_listener_id: int = 0,
+        views: StreamViews | None = None,
     ):
         self.warehouse = warehouse
         self.documents = documents
         self.stats_path = stats_path
         self.as_of = as_of
         self.default_listener_id = default_listener_id
+        self.views = views
+
+    def _once(self, name: str, epoch_id: int, compute, schema) -> tuple[DataFrame, bool]:
+        """This batch's committed run of ``name``, appending ``compute()`` if there is none yet."""
+        wh = self.warehouse
+        prefix = epoch_prefix(epoch_id)
+        done = wh.committed_run(name, prefix)
+        if done is not None:
+            return wh.read_run(done, schema), False
+        rows = compute()
+        if rows.isEmpty():
+            return rows, False
+        path = wh.append(name, rows, schema, prefix)
+        return wh.read_run(path, schema), True
 
     def __call__(self, pages: DataFrame, epoch_id: int) -> None:
         spark = pages.sparkSession
         use_utc(spark)
         wh = self.warehouse
-        staging = f"{wh.root}/_stream/{epoch_id}-{uuid.uuid4().hex}"
+        staging = f"{wh.root}/_stream/{epoch_prefix(epoch_id)}{uuid.uuid4().hex}"
         flat = page_ops.flatten_plays(pages, self.default_listener_id, with_fetch=True)
         tagged = stage(contract.with_reasons(flat), f"{staging}/plays")
         batch_cols = [f.name for f in schemas.PLAY_BATCH.fields]
 
-        rejected = contract.rejected_plays(tagged).select(*batch_cols, "reasons")
-        known = wh.rejected(REJECTED_SCHEMA).select("page_id", "item_pos")
-        quarantine = rejected.join(known, ["page_id", "item_pos"], "left_anti")
-        if not quarantine.isEmpty():
-            wh.append(REJECTED, quarantine, REJECTED_SCHEMA)
+        def quarantine() -> DataFrame:
+            known = wh.rejected(REJECTED_SCHEMA).select("page_id", "item_pos")
+            rejected = contract.rejected_plays(tagged).select(*batch_cols, "reasons")
+            return rejected.join(known, ["page_id", "item_pos"], "left_anti")
+
+        self._once(REJECTED, epoch_id, quarantine, REJECTED_SCHEMA)
 
         valid = contract.valid_plays(tagged)
-        stored_facts = wh.facts()
-        new_facts = stage(
-            loading.unstored(loading.earliest_copies(valid), stored_facts).select(*loading.FACT_COLUMNS),
-            f"{staging}/facts",
-            schemas.FACTS,
-        )
-        uncached = loading.uncached_track_ids(valid, wh.tracks())
-        resolved = loading.lookup_track_metadata(uncached, track_ops.flatten_tracks(self.documents))
-        new_tracks = stage(loading.new_tracks(resolved), f"{staging}/tracks", schemas.TRACKS)
-
-        changed = False
-        if not new_tracks.isEmpty():
-            wh.append(TRACKS, new_tracks, schemas.TRACKS)
-            changed = True
-        if not new_facts.isEmpty():
-            wh.append(FACTS, new_facts, schemas.FACTS)
-            changed = True
-        if self.stats_path and changed:
+
+        def facts() -> DataFrame:
+            fresh = loading.unstored(loading.earliest_copies(valid), wh.facts())
+            return stage(fresh.select(*loading.FACT_COLUMNS), f"{staging}/facts", schemas.FACTS)
+
+        def tracks() -> DataFrame:
+            uncached = loading.uncached_track_ids(valid, wh.tracks())
+            resolved = loading.lookup_track_metadata(uncached, track_ops.flatten_tracks(self.documents))
+            return stage(loading.new_tracks(resolved), f"{staging}/tracks", schemas.TRACKS)
+
+        new_tracks, tracks_added = self._once(TRACKS, epoch_id, tracks, schemas.TRACKS)
+        new_facts, facts_added = self._once(FACTS, epoch_id, facts, schemas.FACTS)
+        if self.views is not None:
+            self.views.update(epoch_id, new_facts, new_tracks)
+        if self.stats_path and (tracks_added or facts_added):
             document = charts.publish_stats(wh.facts(), wh.tracks(), self.as_of)
             sinks.write_stats(document, self.stats_path)
 
@@ -115,12 +135,19 @@ def start_ingest(
     stats_path: str | None = None,
     as_of=None,
     available_now: bool = True,
+    views: StreamViews | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once every landed file is in."""
+    """Start the ingest stream; with ``available_now`` it stops once every landed file is in.
+
+    With ``views``, the views are seeded from the stored history (once) and
+    then updated by every micro-batch.
+    """
     use_utc(spark)
+    if views is not None:
+        views.seed()
     stream = landed_stream(spark, landing_folder, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(IngestBatch(warehouse, documents, stats_path, as_of))
+        stream.writeStream.foreachBatch(IngestBatch(warehouse, documents, stats_path, as_of, views=views))
         .option("checkpointLocation", checkpoint)
         .queryName(f"ingest_{uuid.uuid4().hex[:8]}")
     )
