@@ -108,6 +108,31 @@ def cap_per_listener(facts_to_append: DataFrame, n: int) -> DataFrame:
     return newest_per_listener(facts_to_append, n).drop("rank")
 
 
+def prior_page_cursors(page_max: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The cursor each page's run starts from: stored cursor and newest play of earlier pages.
+
+    A running maximum is associative, so it is split in two: a running
+    maximum within each listener's fetch day, and a running maximum over the
+    listener's day maxima (one row per day). A listener with a large share of
+    the pages is then spread over as many tasks as it has fetch days.
+    """
+    pages = page_max.withColumn("fetch_day", F.to_date("fetched_at"))
+    in_day = (
+        Window.partitionBy("listener_id", "fetch_day")
+        .orderBy("fetched_at", "page_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    days = pages.groupBy("listener_id", "fetch_day").agg(F.max("page_max_ms").alias("day_max_ms"))
+    before_day = Window.partitionBy("listener_id").orderBy("fetch_day").rowsBetween(Window.unboundedPreceding, -1)
+    day_prior = days.select("listener_id", "fetch_day", F.max("day_max_ms").over(before_day).alias("days_ms"))
+    return (
+        pages.withColumn("in_day_ms", F.max("page_max_ms").over(in_day))
+        .join(day_prior, ["listener_id", "fetch_day"])
+        .join(cursors, "listener_id", "left")
+        .select("page_id", F.greatest("in_day_ms", "days_ms", "cursor_ms").alias("page_cursor_ms"))
+    )
+
+
 def replay_in_fetch_order(valid: DataFrame, facts: DataFrame) -> DataFrame:
     """Facts appended by one run per page in fetch order, each with the cursor the earlier runs left.
 
@@ -117,20 +142,10 @@ def replay_in_fetch_order(valid: DataFrame, facts: DataFrame) -> DataFrame:
     play accepted once is behind every later cursor, so per-page deduplication
     is enough. ``valid`` needs ``fetched_at``.
     """
-    cursors = high_water_mark(facts)
     page_max = valid.groupBy("listener_id", "page_id", "fetched_at").agg(
         epoch_ms(F.max("played_ts")).alias("page_max_ms")
     )
-    earlier = (
-        Window.partitionBy("listener_id")
-        .orderBy("fetched_at", "page_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    page_cursor = (
-        page_max.withColumn("prior_ms", F.max("page_max_ms").over(earlier))
-        .join(cursors, "listener_id", "left")
-        .select("page_id", F.greatest("prior_ms", "cursor_ms").alias("page_cursor_ms"))
-    )
+    page_cursor = prior_page_cursors(page_max, high_water_mark(facts))
     accepted = valid.join(page_cursor, "page_id").where(
         F.col("page_cursor_ms").isNull() | (epoch_ms(F.col("played_ts")) > F.col("page_cursor_ms"))
     )
