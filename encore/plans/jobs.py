@@ -266,7 +266,7 @@ def refresh_and_publish(
     warehouse, _ = run_load(spark, data_dir)
     path = stats_path or f"{warehouse.root}/stats"
     document = charts.publish_stats(warehouse.facts(), warehouse.tracks(), as_of, DAYS, TOP_K)
-    sinks.write_stats(document, path)
+    sinks.write_stats_document(document, path)
     return spark.read.schema(schemas.STATS_DOCUMENT).json(path)
 
 
@@ -360,21 +360,20 @@ def publish_stats(
     """Overwrite the stats document and return it as published."""
     facts, tracks = _inputs(spark, data_dir)
     path = stats_path or f"{new_work_dir(spark, 'stats')}/stats"
-    sinks.write_stats(charts.publish_stats(facts, tracks, as_of, DAYS, TOP_K), path)
+    sinks.write_stats_document(charts.publish_stats(facts, tracks, as_of, DAYS, TOP_K), path)
     return spark.read.schema(schemas.STATS_DOCUMENT).json(path)
 
 
 def publish_stats_per_listener(
     spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, stats_path: str | None = None
 ) -> DataFrame:
-    """One stats document per listener, written under ``listener_id=<id>/``."""
+    """One stats document per listener, written as JSON Lines (one document per line)."""
     facts, tracks = _inputs(spark, data_dir)
     path = stats_path or f"{new_work_dir(spark, 'stats')}/per-listener"
     document = charts.publish_stats(facts, tracks, as_of, DAYS, TOP_K, by=["listener_id"])
-    sinks.write_stats(document, path, by=["listener_id"])
-    schema = T.StructType(schemas.STATS_DOCUMENT.fields + [T.StructField("listener_id", T.LongType())])
-    published = spark.read.schema(schema).json(path)
-    return published.select("listener_id", *[f.name for f in schemas.STATS_DOCUMENT.fields])
+    sinks.write_stats(document, path)
+    schema = T.StructType([T.StructField("listener_id", T.LongType())] + schemas.STATS_DOCUMENT.fields)
+    return spark.read.schema(schema).json(path)
 
 
 # --- diagnostics --------------------------------------------------------------

@@ -14,6 +14,22 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Spark lists many input paths with a job of up to this many tasks, one per path.
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_PARALLELISM_DEFAULT = "10000"
+
+
+def bound_listing(spark: SparkSession) -> None:
+    """List many small landed files with one task per core, not one per file.
+
+    A folder of landed pages holds one file per page; with Spark's default,
+    listing them launches a task per file, which costs more than reading
+    them. A value set by the user is kept.
+    """
+    if spark.conf.get(LISTING_PARALLELISM, LISTING_PARALLELISM_DEFAULT) == LISTING_PARALLELISM_DEFAULT:
+        spark.conf.set(LISTING_PARALLELISM, str(max(spark.sparkContext.defaultParallelism, 1)))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

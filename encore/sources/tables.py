@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import schemas
+from encore.session import bound_listing
 from encore.sources import fs
 
 PLAY_PAGES = "play_pages"
@@ -108,6 +109,7 @@ class Warehouse:
         runs = self._runs(name)
         if not runs:
             return None
+        bound_listing(self.spark)
         with_run = T.StructType(schema.fields + [T.StructField("run", T.StringType())])
         return (
             self.spark.read.schema(with_run)

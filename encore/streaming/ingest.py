@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from encore import schemas
 from encore.operators import charts, contract, loading, pages as page_ops, tracks as track_ops
 from encore.plans.load import REJECTED_SCHEMA
-from encore.session import use_utc
+from encore.session import bound_listing, use_utc
 from encore.sources import landing, sinks
 from encore.sources.tables import FACTS, REJECTED, TRACKS, Warehouse, stage
 from encore.streaming.views import StreamViews, epoch_prefix
@@ -47,7 +47,8 @@ def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{folder.rstrip('/')}/listener=*/*.json")
+    bound_listing(spark)
+    files = reader.load(f"{folder.rstrip('/')}/{landing.GLOB}")
     return landing.with_file_fields(files)
 
 
@@ -122,7 +123,7 @@ class IngestBatch:
             self.views.update(epoch_id, new_facts, new_tracks)
         if self.stats_path and (tracks_added or facts_added):
             document = charts.publish_stats(wh.facts(), wh.tracks(), self.as_of)
-            sinks.write_stats(document, self.stats_path)
+            sinks.write_stats_document(document, self.stats_path)
 
 
 def start_ingest(

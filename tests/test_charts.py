@@ -92,7 +92,7 @@ def test_document_round_trip_keeps_nulls_and_unicode(spark, work):
     facts = facts_df(spark, [(1, "t1", T0, 60_000), (1, "t2", T0, 60_000), (2, "t1", T0 - dt.timedelta(days=30), 1)])
     dims = tracks_df(spark, [("t1", "Süß", "Jhené", "x", None, 1), ("t2", "Ωmega", None, "y", "Album", 1)])
     path = os.path.join(work, "stats")
-    sinks.write_stats(charts.publish_stats(facts, dims, AS_OF), path)
+    sinks.write_stats_document(charts.publish_stats(facts, dims, AS_OF), path)
     [name] = [n for n in os.listdir(path) if n.endswith(".json")]
     doc = json.loads(open(os.path.join(path, name), encoding="utf-8").read())
     assert list(doc) == ["last_updated", "total_listening_time", "top_artists_weekly", "top_tracks_weekly", "top_albums_weekly"]
