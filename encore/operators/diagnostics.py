@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import epoch_ms
+from encore.functions import epoch_ms, utc_date
 from encore.operators.loading import PLAY_KEY, high_water_mark
 
 
@@ -13,11 +13,16 @@ def conflicting_replays(valid: DataFrame, facts: DataFrame) -> DataFrame:
     """Play keys whose copies (stored row and landed rows) carry more than one value pair.
 
     Only stored rows whose key was also landed are read into the comparison:
-    a key stored once and never replayed cannot conflict.
+    a key stored once and never replayed cannot conflict. The key's date is
+    part of the semi-join, so only the landed plays' dates of the history
+    are read.
     """
-    landed = valid.select(*PLAY_KEY, "track_id", "duration_ms", F.lit(False).alias("is_stored"))
-    stored = facts.select(*PLAY_KEY, "track_id", "duration_ms", F.lit(True).alias("is_stored")).join(
-        landed.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_semi"
+    landed = valid.select(
+        *PLAY_KEY, "track_id", "duration_ms", utc_date(F.col("played_ts")).alias("play_date"),
+        F.lit(False).alias("is_stored"),
+    )
+    stored = facts.select(*PLAY_KEY, "track_id", "duration_ms", "play_date", F.lit(True).alias("is_stored")).join(
+        landed.select(*PLAY_KEY, "play_date").distinct(), [*PLAY_KEY, "play_date"], "left_semi"
     )
     copies = landed.unionByName(stored).groupBy(*PLAY_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
@@ -38,10 +43,12 @@ def late_plays_behind_cursor(valid: DataFrame, facts: DataFrame) -> DataFrame:
             *PLAY_KEY,
             "cursor_ms",
             (F.col("cursor_ms") - epoch_ms(F.col("played_ts"))).alias("lag_ms"),
+            utc_date(F.col("played_ts")).alias("play_date"),
         )
         .dropDuplicates(PLAY_KEY)
     )
-    return behind.join(facts.select(*PLAY_KEY), PLAY_KEY, "left_anti")
+    stored = facts.select(*PLAY_KEY, "play_date")
+    return behind.join(stored, [*PLAY_KEY, "play_date"], "left_anti").drop("play_date")
 
 
 def future_dated_plays(valid: DataFrame) -> DataFrame:
