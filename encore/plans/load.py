@@ -1,6 +1,7 @@
 """One scheduled load run, as a sequence of Spark jobs over landed tables.
 
-1. The cursor of every listener is taken once from the stored facts.
+1. The cursor of every listener is taken once, from the warehouse's cursor
+   table (the latest stored play per listener, kept with every fact append).
 2. Landed pages are flattened and tagged with the contract rules they break.
    The tagged batch is written to a staging table: that cuts its lineage
    before the appends (which change the tables it was derived from) and lets
@@ -83,7 +84,7 @@ def run_load(
 
     stored_facts = warehouse.facts()
     stored_tracks = warehouse.tracks()
-    cursors = stage(loading.high_water_mark(stored_facts), f"{run.staging}/cursors")
+    cursors = stage(warehouse.cursors(), f"{run.staging}/cursors")
 
     flat = page_ops.flatten_plays(pages, default_listener_id=default_listener_id)
     tagged = stage(contract.with_reasons(flat), f"{run.staging}/plays", REJECTED_SCHEMA)

@@ -28,6 +28,12 @@ TRACK_DOCUMENTS = "track_documents"
 FACTS = "fact_listening_history"
 TRACKS = "dim_tracks"
 REJECTED = "rejected_plays"
+CURSORS = "listener_cursors"
+
+# Latest stored play per listener: a seed from the snapshot plus one delta per fact run.
+CURSOR_SCHEMA = T.StructType(
+    [T.StructField("listener_id", T.LongType()), T.StructField("latest_ts", T.TimestampType())]
+)
 
 SCHEMAS = {
     PLAY_PAGES: schemas.PLAY_PAGES,
@@ -72,6 +78,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _run_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, PLAY_PAGES))
 
@@ -93,6 +103,12 @@ class Warehouse:
 
     Facts are partitioned by ``play_date`` inside each run folder, so filters
     on the date prune files.
+
+    The warehouse also keeps every listener's cursor, so a load does not scan
+    the whole history for it: a seed computed once from the snapshot, and a
+    delta per fact run, written before that run and under the same run id.
+    A delta counts only when its fact run committed, so the cursor never
+    passes plays whose append was lost.
     """
 
     PARTITIONS = {FACTS: ["play_date"]}
@@ -138,6 +154,32 @@ class Warehouse:
     def rejected(self, schema: T.StructType) -> DataFrame:
         return self.table(REJECTED, schema)
 
+    def cursors(self) -> DataFrame:
+        """Per listener the latest stored play as epoch milliseconds (``cursor_ms``)."""
+        parts = []
+        seed = self._cursor_seed()
+        if seed is not None:
+            parts.append(seed)
+        fact_runs = {_run_name(p) for p in self._runs(FACTS)}
+        deltas = [p for p in self._runs(CURSORS) if _run_name(p) in fact_runs]
+        if deltas:
+            bound_listing(self.spark)
+            parts.append(self.spark.read.schema(CURSOR_SCHEMA).parquet(*deltas))
+        if not parts:
+            return empty(self.spark, CURSOR_SCHEMA).select("listener_id", F.lit(None).cast("long").alias("cursor_ms"))
+        rows = reduce(lambda a, b: a.unionByName(b), parts)
+        return rows.groupBy("listener_id").agg(F.unix_millis(F.max("latest_ts")).alias("cursor_ms"))
+
+    def _cursor_seed(self) -> DataFrame | None:
+        if self.snapshot is None:
+            return None
+        done = self.committed_run(CURSORS, "seed-")
+        if done is None:
+            snapshot = read_table(self.spark, self.snapshot, FACTS)
+            latest = snapshot.groupBy("listener_id").agg(F.max("played_ts").alias("latest_ts"))
+            done = self.append(CURSORS, latest, CURSOR_SCHEMA, "seed-")
+        return self.read_run(done, CURSOR_SCHEMA)
+
     def committed_run(self, name: str, prefix: str) -> str | None:
         """The committed run of ``name`` whose id starts with ``prefix``, if any."""
         runs = fs.committed_dirs(self.spark, f"{self.root}/{name}", f"run={prefix}")
@@ -152,7 +194,11 @@ class Warehouse:
         A ``prefix`` names the run after the unit of work that wrote it (a
         micro-batch), so a retry of that unit can find what was committed.
         """
-        path = f"{self.root}/{name}/run={prefix}{uuid.uuid4().hex}"
+        run = f"run={prefix}{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{run}"
+        if name == FACTS:
+            latest = rows.groupBy("listener_id").agg(F.max("played_ts").alias("latest_ts"))
+            latest.write.mode("error").parquet(f"{self.root}/{CURSORS}/{run}")
         writer = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("error")
         parts = self.PARTITIONS.get(name)
         if parts:

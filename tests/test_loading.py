@@ -191,3 +191,18 @@ def test_replay_diagnostics(spark, data_root, scale):
         for r in valid if r["played_ts"] > r["fetched_at"]
     ]
     assert_same_rows(spark_rows(jobs.future_dated_plays(spark, folder)), future, "future")
+
+
+def test_cursor_table_follows_committed_fact_runs(spark, sf001, work):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, f"{work}/wh", snapshot=sf001)
+    assert_same_rows(spark_rows(wh.cursors()), spark_rows(loading.high_water_mark(wh.facts())), "seed")
+    load.run_load(spark, read_pages(spark, sf001), read_documents(spark, sf001), wh)
+    assert_same_rows(spark_rows(wh.cursors()), spark_rows(loading.high_water_mark(wh.facts())), "after a run")
+    # A cursor delta whose fact run never committed, as a run killed mid-append leaves it.
+    lost = wh.facts().limit(5).select("listener_id", F.lit(dt.datetime(2030, 1, 1)).alias("latest_ts"))
+    lost.write.parquet(f"{work}/wh/listener_cursors/run=lost-attempt")
+    assert_same_rows(spark_rows(wh.cursors()), spark_rows(loading.high_water_mark(wh.facts())), "lost delta")
