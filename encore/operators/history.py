@@ -59,3 +59,27 @@ def unresolved_track_plays(facts: DataFrame, tracks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listeners"),
         F.sum("ms").cast("long").alias("total_ms"),
     )
+
+
+def daily_active_listeners(facts: DataFrame) -> DataFrame:
+    """Distinct listeners, plays and milliseconds per UTC day."""
+    return facts.groupBy("play_date").agg(
+        F.countDistinct("listener_id").alias("listeners"),
+        F.count(F.lit(1)).alias("plays"),
+        F.sum("duration_ms").cast("long").alias("total_ms"),
+    )
+
+
+def listener_reach_per_week(facts: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Exact distinct listeners and plays per artist and ISO week, over plays with a dimension row.
+
+    Plays are reduced to one row per (week, track, listener) before the join,
+    so the join sees listener-track pairs rather than plays.
+    """
+    pairs = facts.groupBy(iso_week_label(F.col("played_ts")).alias("iso_week"), "track_id", "listener_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    named = pairs.join(tracks.select("track_id", "artist_name"), "track_id")
+    return named.groupBy("iso_week", "artist_name").agg(
+        F.countDistinct("listener_id").alias("listeners"), F.sum("n").cast("long").alias("plays")
+    )

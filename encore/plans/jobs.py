@@ -334,6 +334,16 @@ def iso_week_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.iso_week_listening_time(facts)
 
 
+def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, _ = _inputs(spark, data_dir)
+    return history.daily_active_listeners(facts)
+
+
+def listener_reach_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, tracks = _inputs(spark, data_dir)
+    return history.listener_reach_per_week(facts, tracks)
+
+
 def iso_week_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, tracks = _inputs(spark, data_dir)
     return charts.iso_week_top_artists(facts, tracks, TOP_K)
