@@ -27,9 +27,6 @@ CHART_KEYS = {
     "albums": ["album_name", "artist_name"],
 }
 
-HALF_DAY = timedelta(hours=12)
-
-
 def as_instant(as_of: str | datetime | None) -> datetime:
     """``as_of`` as an aware UTC datetime; None means now."""
     if as_of is None:
@@ -61,14 +58,26 @@ def enrich_plays(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     return facts.join(tracks.select("track_id", "track_name", "artist_name", "album_name"), "track_id")
 
 
-def chart_counts(plays: DataFrame, tracks: DataFrame, keys: list[str], by: list[str] | None = None) -> DataFrame:
-    """Plays per ``by + keys`` over ``plays`` joined to ``tracks`` on ``track_id``."""
+def named_track_counts(
+    plays: DataFrame, tracks: DataFrame, keys: list[str], by: list[str] | None = None
+) -> DataFrame:
+    """Plays per ``by + track_id``, joined once to the track's ``keys`` names."""
     by = by or []
     per_track = plays.groupBy(*by, "track_id").agg(F.count(F.lit(1)).alias("n"))
-    named = per_track.join(tracks.select("track_id", *keys), "track_id")
+    return per_track.join(tracks.select("track_id", *keys), "track_id")
+
+
+def roll_up(named: DataFrame, keys: list[str], by: list[str] | None = None) -> DataFrame:
+    """Per-track counts summed per ``by + keys``."""
+    by = by or []
     return named.groupBy(*by, *keys).agg(F.sum("n").alias("plays"))
 
 
+def chart_counts(plays: DataFrame, tracks: DataFrame, keys: list[str], by: list[str] | None = None) -> DataFrame:
+    """Plays per ``by + keys`` over ``plays`` joined to ``tracks`` on ``track_id``."""
+    return roll_up(named_track_counts(plays, tracks, keys, by), keys, by)
+
+
 def _order(keys: list[str]) -> list[Column]:
     return [F.desc("plays")] + [F.asc_nulls_last(k) for k in keys]
 
@@ -109,6 +118,39 @@ def listening_time(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
     return agg.withColumn("total_listening_time", listening_time_text(F.col("total_ms")))
 
 
+NAMES = ["track_name", "album_name", "artist_name"]
+
+
+def three_charts(plays: DataFrame, tracks: DataFrame, k: int = 5, by: list[str] | None = None) -> DataFrame:
+    """The artist, track and album top-``k`` charts of ``plays`` from one aggregate.
+
+    Plays are counted per track once and joined to the dimension once; one
+    ``GROUPING SETS`` aggregate then rolls the counts up by artist, by track
+    and artist, and by album and artist (one shuffle for all three), and
+    ``grouping()`` tells the charts apart, keeping a real null name distinct
+    from a rolled-up one. Returns ``by..., kind, rank, track_name,
+    album_name, artist_name, plays``; names a chart does not group by are null.
+    """
+    by = by or []
+    named = named_track_counts(plays, tracks, NAMES, by)
+    sets = [[*by, *CHART_KEYS[kind]] for kind in CHART_KEYS]
+    rolled = named.groupingSets(sets, *by, *NAMES).agg(
+        F.sum("n").alias("plays"),
+        F.grouping("track_name").alias("no_track"),
+        F.grouping("album_name").alias("no_album"),
+    )
+    kind = (
+        F.when(F.col("no_track") == 0, F.lit("tracks"))
+        .when(F.col("no_album") == 0, F.lit("albums"))
+        .otherwise(F.lit("artists"))
+    )
+    tagged = rolled.withColumn("kind", kind)
+    order = [F.desc("plays")] + [F.asc_nulls_last(c) for c in NAMES]
+    rank = F.row_number().over(Window.partitionBy(*by, "kind").orderBy(*order))
+    ranked = tagged.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select(*by, "kind", F.col("rank").cast("int").alias("rank"), *NAMES, "plays")
+
+
 def stats_document(
     totals_from: DataFrame,
     charts_from: DataFrame,
@@ -121,25 +163,20 @@ def stats_document(
 ) -> DataFrame:
     """Total listening time over ``totals_from`` and three top-``k`` charts over ``charts_from``.
 
-    All four parts are unioned as tagged rows and folded by one aggregate per
-    ``by`` group, so an empty chart becomes an empty array and no join between
-    the parts is needed. A group appears when it has a total row.
+    The charts come from ``three_charts``. The totals and the ranked chart
+    rows are unioned and folded by one aggregate per ``by`` group, so an
+    empty chart becomes an empty array and no join between the parts is
+    needed. A group appears when it has a total row.
     """
     by = by or []
-    parts = []
     totals = totals_from.groupBy(*by).agg(F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("long").alias("total_ms"))
-    parts.append(totals.select(*by, F.lit("total").alias("kind"), "total_ms"))
-    for kind, keys in CHART_KEYS.items():
-        ranked = top_k(chart_counts(charts_from, tracks, keys, by), keys, k, by)
-        parts.append(
-            ranked.select(*by, F.lit(kind).alias("kind"), F.struct("rank", *keys, "plays").alias(kind))
-        )
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+    rows = totals.select(*by, F.lit("total").alias("kind"), "total_ms").unionByName(
+        three_charts(charts_from, tracks, k, by), allowMissingColumns=True
+    )
     aggs = [F.max(F.when(F.col("kind") == "total", F.col("total_ms"))).alias("total_ms")]
-    for kind in CHART_KEYS:
-        aggs.append(F.sort_array(F.collect_list(F.col(kind))).alias(kind))
+    for kind, keys in CHART_KEYS.items():
+        entry = F.when(F.col("kind") == kind, F.struct("rank", *keys, "plays"))
+        aggs.append(F.sort_array(F.collect_list(entry)).alias(kind))
     folded = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
     if by:
         folded = folded.where(F.col("total_ms").isNotNull())
