@@ -2,7 +2,7 @@
 
 from encore.functions.json import has_key, is_nonempty_object, json_keys
 from encore.functions.text import listening_time_text
-from encore.functions.time import epoch_ms, iso_week_label, parse_played_at, utc_date, week_start
+from encore.functions.time import epoch_ms, iso_week_label, parse_played_at, utc_date
 from encore.functions.ordering import least_row, nulls_last_key
 
 __all__ = [
@@ -16,5 +16,4 @@ __all__ = [
     "nulls_last_key",
     "parse_played_at",
     "utc_date",
-    "week_start",
 ]

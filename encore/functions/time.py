@@ -25,8 +25,3 @@ def utc_date(ts: Column) -> Column:
 def iso_week_label(ts: Column) -> Column:
     """ISO week as ``YYYY-Www`` with the week-numbering year (2024-12-30 is 2025-W01)."""
     return F.format_string("%04d-W%02d", F.extract(F.lit("YEAROFWEEK"), ts), F.weekofyear(ts))
-
-
-def week_start(ts: Column) -> Column:
-    """Monday 00:00 UTC of the ISO week holding ``ts``."""
-    return F.date_trunc("week", ts)

@@ -21,7 +21,6 @@ from encore.operators.tracks import TRACK_ATTRIBUTES
 
 PLAY_KEY = ["listener_id", "played_at"]
 FACT_COLUMNS = ["listener_id", "played_at", "track_id", "duration_ms", "played_ts", "play_date"]
-TRACK_COLUMNS = ["track_id", *TRACK_ATTRIBUTES]
 
 
 def high_water_mark(facts: DataFrame) -> DataFrame:

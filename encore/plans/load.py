@@ -80,6 +80,7 @@ def run_load(
     between its two appends would.
     """
     use_utc(spark)
+    warehouse.init()
     run = LoadRun(run_id=uuid.uuid4().hex, staging=f"{warehouse.root}/_staging/{uuid.uuid4().hex}")
 
     stored_facts = warehouse.facts()

@@ -154,6 +154,12 @@ class Warehouse:
     def rejected(self, schema: T.StructType) -> DataFrame:
         return self.table(REJECTED, schema)
 
+    def init(self) -> None:
+        """Create the fact and dimension tables if absent: an empty committed run with each schema."""
+        for name, schema in ((FACTS, schemas.FACTS), (TRACKS, schemas.TRACKS)):
+            if not self._runs(name):
+                self.append(name, empty(self.spark, schema), schema, "init-")
+
     def cursors(self) -> DataFrame:
         """Per listener the latest stored play as epoch milliseconds (``cursor_ms``)."""
         parts = []
