@@ -33,8 +33,21 @@ def cursors_with_overall(facts: DataFrame) -> DataFrame:
     return facts.rollup("listener_id").agg(epoch_ms(F.max("played_ts")).alias("cursor_ms"))
 
 
-def plays_after_cursor(batch: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Rows newer than their listener's cursor; rows with no cursor or no parsed time stay."""
+# A cursor row is a listener id and a millisecond count, under 32 bytes in a broadcast.
+CURSOR_ROW_BYTES = 32
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def plays_after_cursor(batch: DataFrame, cursors: DataFrame, cursor_rows: int | None = None) -> DataFrame:
+    """Rows newer than their listener's cursor; rows with no cursor or no parsed time stay.
+
+    When the caller knows how many cursors there are and they fit the
+    broadcast limit, the cursors are broadcast and the batch is not shuffled
+    by listener at all; otherwise Spark joins by listener, and adaptive
+    execution splits a listener whose plays swamp one partition.
+    """
+    if cursor_rows is not None and cursor_rows * CURSOR_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
+        cursors = F.broadcast(cursors)
     joined = batch.join(cursors, "listener_id", "left")
     keep = (
         F.col("cursor_ms").isNull()

@@ -92,7 +92,8 @@ def run_load(
     valid = contract.valid_plays(tagged)
     rejected = contract.rejected_plays(tagged)
 
-    candidates = loading.plays_after_cursor(valid, cursors) if use_cursor else valid
+    cursor_rows = cursors.count()
+    candidates = loading.plays_after_cursor(valid, cursors, cursor_rows) if use_cursor else valid
     to_append = loading.new_facts(candidates, stored_facts)
     if cap is not None:
         to_append = loading.cap_per_listener(to_append, cap)

@@ -77,7 +77,7 @@ def test_recovery_after_stop_between_appends(spark, sf001, work):
     assert warehouse.facts().count() == len(facts)
     # A fact append that died before its job commit leaves a run folder without _SUCCESS.
     partial = f"{work}/wh/{FACTS}/run=crashed"
-    loading.new_facts(jobs.quarantine_valid_plays(spark, sf001), jobs._inputs(spark, sf001)[0]).limit(10).write.parquet(partial)
+    loading.new_facts(jobs.quarantine_valid_plays(spark, sf001), jobs._inputs(spark, sf001)[0]).write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert warehouse.facts().count() == len(facts)
     load.run_load(spark, read_pages(spark, sf001), read_documents(spark, sf001), warehouse)
