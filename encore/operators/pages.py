@@ -29,18 +29,31 @@ JSON_OPTIONS = {
 
 OK, NO_ITEMS, CORRUPT = "ok", "no_items", "corrupt"
 
+# JSON's four whitespace characters: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def ends_as_object(text) -> F.Column:
+    """The text's last non-whitespace character closes an object.
+
+    Spark's JSON reader stops after the first complete value, so text after
+    it (``{...} junk``) would otherwise pass as valid.
+    """
+    return F.coalesce(F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit("}")), F.lit(False))
+
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Every landed row with ``status``, ``n_items`` and its raw ``items``; no deduplication."""
     doc = F.from_json("body", schemas.PAGE_JSON, JSON_OPTIONS)
     parsed = pages.select("page_id", "listener_id", "fetched_at", "body", doc.alias("doc"))
-    clean = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
+    whole = ends_as_object(F.col("body"))
+    clean = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & whole
     # A valid object whose items is not an array also lands in _corrupt_record;
     # only those rare rows are parsed a second time to tell the two apart.
     status = (
         F.when(clean & F.col("doc.items").isNotNull(), F.lit(OK))
         .when(clean, F.lit(NO_ITEMS))
-        .when(F.json_object_keys("body").isNotNull(), F.lit(NO_ITEMS))
+        .when(whole & F.json_object_keys("body").isNotNull(), F.lit(NO_ITEMS))
         .otherwise(F.lit(CORRUPT))
     )
     return parsed.select(

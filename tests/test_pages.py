@@ -72,6 +72,7 @@ def odd_pages(spark):
         json.dumps({"items": []}),
         json.dumps({"items": {"not": "an array"}}),
         "[1, 2, 3]",
+        json.dumps({"items": []}) + " trailing text",
         json.dumps(
             {
                 "items": [
@@ -114,8 +115,8 @@ def test_odd_pages_match_the_brute_force_reading(spark):
 def test_odd_pages_named_cases(spark):
     df = spark.createDataFrame(odd_pages(spark), schemas.PLAY_PAGES)
     status = {r.page_id: r.status for r in page_ops.read_play_pages(df).collect()}
-    assert status == {1: "ok", 2: "corrupt", 3: "no_items", 4: "ok", 5: "no_items", 6: "corrupt", 7: "ok", 99: "ok"}
-    flat = {r.item_pos: r for r in page_ops.flatten_plays(df).where("page_id = 7").collect()}
+    assert status == {1: "ok", 2: "corrupt", 3: "no_items", 4: "ok", 5: "no_items", 6: "corrupt", 7: "corrupt", 8: "ok", 99: "ok"}
+    flat = {r.item_pos: r for r in page_ops.flatten_plays(df).where("page_id = 8").collect()}
     assert set(flat) == {3, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15}
     assert flat[3].track_id is None
     assert flat[5].artist_name == "Unknown"
