@@ -1,10 +1,12 @@
 """Landed play pages: classify each file, explode its items and flatten them into plays.
 
-Bodies are parsed once against a declared schema with strict JSON options.
-``items`` is read as an array of raw JSON texts so a bad element cannot spoil
-its page, and ``track`` is kept as raw text until its keys are tested: a
-missing, null or empty track is dropped, while a non-empty track with the
-wrong fields stays and meets the contract.
+Bodies are parsed once against a declared schema with strict JSON options:
+``items`` as an array of ``(played_at, track)`` objects, with ``track`` kept
+as raw text until its keys are tested (a missing, null or empty track is
+dropped, while a non-empty track with the wrong fields stays and meets the
+contract). An element that is not an object fails that reading for its whole
+page; only such pages are read a second time, with ``items`` as raw texts
+parsed one by one, so a bad element cannot spoil its page.
 
 Copies of a landed file share their ``page_id``. They are removed after
 flattening, on the narrow play rows, rather than on the raw bodies, so the
@@ -42,28 +44,44 @@ def ends_as_object(text) -> F.Column:
     return F.coalesce(F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit("}")), F.lit(False))
 
 
+def _parsed_ok(doc: F.Column) -> F.Column:
+    return doc.isNotNull() & doc["_corrupt_record"].isNull()
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Every landed row with ``status``, ``n_items`` and its raw ``items``; no deduplication."""
-    doc = F.from_json("body", schemas.PAGE_JSON, JSON_OPTIONS)
-    parsed = pages.select("page_id", "listener_id", "fetched_at", "body", doc.alias("doc"))
+    """Every landed row with ``status``, ``n_items`` and its ``items``; no deduplication.
+
+    ``items`` is an array of ``(played_at, track)`` structs, null for an
+    element that is not an object.
+    """
+    fast = F.from_json("body", schemas.PAGE_JSON, JSON_OPTIONS)
+    parsed = pages.select("page_id", "listener_id", "fetched_at", "body", fast.alias("doc"))
     whole = ends_as_object(F.col("body"))
-    clean = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & whole
-    # A valid object whose items is not an array also lands in _corrupt_record;
-    # only those rare rows are parsed a second time to tell the two apart.
+    fast_ok = _parsed_ok(F.col("doc")) & whole
+    # Only pages the first reading rejects are read again: with raw items
+    # (an element that is not an object), as a bare object (items not an
+    # array), or not at all (corrupt text).
+    raw = F.from_json("body", schemas.PAGE_RAW_ITEMS_JSON, JSON_OPTIONS)
+    second = parsed.withColumn("raw", F.when(~fast_ok, raw))
+    raw_ok = _parsed_ok(F.col("raw")) & whole
     status = (
-        F.when(clean & F.col("doc.items").isNotNull(), F.lit(OK))
-        .when(clean, F.lit(NO_ITEMS))
+        F.when(fast_ok & F.col("doc.items").isNotNull(), F.lit(OK))
+        .when(fast_ok, F.lit(NO_ITEMS))
+        .when(raw_ok & F.col("raw.items").isNotNull(), F.lit(OK))
+        .when(raw_ok, F.lit(NO_ITEMS))
         .when(whole & F.json_object_keys("body").isNotNull(), F.lit(NO_ITEMS))
         .otherwise(F.lit(CORRUPT))
     )
-    return parsed.select(
+    one_by_one = F.transform(F.col("raw.items"), lambda x: F.from_json(x, schemas.ITEM_JSON))
+    items = F.when(fast_ok, F.col("doc.items")).otherwise(one_by_one)
+    return second.select(
         "page_id",
         "listener_id",
         "fetched_at",
         "body",
         status.alias("status"),
-        F.when(status == OK, F.size("doc.items")).otherwise(F.lit(0)).cast("int").alias("n_items"),
-        F.when(status == OK, F.col("doc.items")).alias("items"),
+        F.when(status == OK, F.size(items)).otherwise(F.lit(0)).cast("int").alias("n_items"),
+        F.when(status == OK, items).alias("items"),
     )
 
 
@@ -98,7 +116,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     exploded = ok.select(
         "page_id", "listener_id", "fetched_at", F.posexplode("items").alias("item_pos", "item")
     )
-    item = F.from_json("item", schemas.ITEM_JSON)
+    item = F.col("item")
     return exploded.select(
         "page_id",
         F.col("item_pos").cast("int").alias("item_pos"),

@@ -73,7 +73,8 @@ CONTRACT_COLUMNS = [
 ]
 
 # Fields of one item of a play page, and of the track object inside it.
-PAGE_JSON = "items array<string>, _corrupt_record string"
+PAGE_JSON = "items array<struct<played_at: string, track: string>>, _corrupt_record string"
+PAGE_RAW_ITEMS_JSON = "items array<string>, _corrupt_record string"
 ITEM_JSON = "played_at string, track string"
 TRACK_JSON = "id string, name string, duration_ms bigint, artists array<struct<name:string>>"
 DOCUMENT_JSON = "id string, name string, popularity int, album string, artists string"
