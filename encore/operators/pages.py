@@ -170,6 +170,40 @@ def flatten_plays(
     return flat.dropDuplicates(["page_id", "item_pos"]) if dedupe else flat
 
 
+def page_rows(pages: DataFrame, default_listener_id: int = 0) -> DataFrame:
+    """Every distinct page with its items flattened: one row per item, one per page without items.
+
+    Each row carries its page's ``status`` and ``n_items`` and the item's
+    ``has_track``; the play columns are those of ``flatten_plays`` (null on a
+    page's own row). A load reads the pages once through this and takes both
+    its play batch (``has_track`` rows) and its page counts from it.
+    """
+    classified = classify_pages(pages)
+    exploded = classified.select(
+        "page_id", "listener_id", "fetched_at", "status", "n_items",
+        F.posexplode_outer("items").alias("item_pos", "item"),
+    )
+    track_json = F.col("item")["track"]
+    track = F.from_json(track_json, schemas.TRACK_JSON)
+    played_at = F.col("item")["played_at"]
+    rows = exploded.select(
+        "page_id",
+        F.col("item_pos").cast("int").alias("item_pos"),
+        F.coalesce("listener_id", F.lit(default_listener_id).cast("long")).alias("listener_id"),
+        played_at.alias("played_at"),
+        track["id"].alias("track_id"),
+        track["name"].alias("track_name"),
+        first_artist_name(track["artists"]).alias("artist_name"),
+        track["duration_ms"].alias("duration_ms"),
+        parse_played_at(played_at).alias("played_ts"),
+        "fetched_at",
+        "status",
+        "n_items",
+        (F.col("item_pos").isNotNull() & is_nonempty_object(track_json)).alias("has_track"),
+    )
+    return rows.dropDuplicates(["page_id", "item_pos"])
+
+
 def duplicate_landings(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """Ids landed more than once: ``source, id, copies``."""
 

@@ -87,8 +87,11 @@ def run_load(
     stored_tracks = warehouse.tracks()
     cursors = stage(warehouse.cursors(), f"{run.staging}/cursors")
 
-    flat = page_ops.flatten_plays(pages, default_listener_id=default_listener_id)
-    tagged = stage(contract.with_reasons(flat), f"{run.staging}/plays", REJECTED_SCHEMA)
+    rows = stage(
+        contract.with_reasons(page_ops.page_rows(pages, default_listener_id)), f"{run.staging}/pages"
+    )
+    batch_cols = [f.name for f in schemas.PLAY_BATCH.fields]
+    tagged = rows.where("has_track").select(*batch_cols, "reasons")
     valid = contract.valid_plays(tagged)
     rejected = contract.rejected_plays(tagged)
 
@@ -119,7 +122,7 @@ def run_load(
     if append_facts and facts_appended:
         warehouse.append(FACTS, new_facts, schemas.FACTS)
 
-    page_summary = page_ops.read_play_pages(pages).agg(
+    page_summary = rows.select("page_id", "status", "n_items").dropDuplicates(["page_id"]).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("status") != page_ops.OK).alias("bad_pages"),
         F.coalesce(F.sum("n_items"), F.lit(0)).cast("long").alias("items"),
