@@ -137,9 +137,21 @@ def explode_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def first_artist_name(artists) -> F.Column:
-    """The first artist's name; ``'Unknown'`` only when the list is missing, null or empty."""
-    return F.when(F.size(artists) > 0, F.get(artists, 0)["name"]).otherwise(F.lit("Unknown"))
+def first_artist_name(track_json: F.Column, artists: F.Column) -> F.Column:
+    """The first artist's name; ``'Unknown'`` only when the list is missing, null or empty.
+
+    ``artists`` is the parsed list. It is null both when the list is absent
+    and when an element is not an object; only then is the raw list read, to
+    tell a non-empty list (whose first element may lack a name) from none.
+    """
+    raw = F.from_json(track_json, "artists string")["artists"]
+    raw_size = F.coalesce(F.json_array_length(raw), F.lit(0))
+    from_raw = F.when(raw_size > 0, F.get_json_object(raw, "$[0].name")).otherwise(F.lit("Unknown"))
+    return (
+        F.when(F.size(artists) > 0, F.get(artists, 0)["name"])
+        .when(artists.isNotNull(), F.lit("Unknown"))
+        .otherwise(from_raw)
+    )
 
 
 def flatten_plays(
@@ -160,7 +172,7 @@ def flatten_plays(
         "played_at",
         track["id"].alias("track_id"),
         track["name"].alias("track_name"),
-        first_artist_name(track["artists"]).alias("artist_name"),
+        first_artist_name(F.col("track_json"), track["artists"]).alias("artist_name"),
         track["duration_ms"].alias("duration_ms"),
         parse_played_at(F.col("played_at")).alias("played_ts"),
     ]
@@ -193,7 +205,7 @@ def page_rows(pages: DataFrame, default_listener_id: int = 0) -> DataFrame:
         played_at.alias("played_at"),
         track["id"].alias("track_id"),
         track["name"].alias("track_name"),
-        first_artist_name(track["artists"]).alias("artist_name"),
+        first_artist_name(track_json, track["artists"]).alias("artist_name"),
         track["duration_ms"].alias("duration_ms"),
         parse_played_at(played_at).alias("played_ts"),
         "fetched_at",
