@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<job>.sql`` file beside this one computes the job of the same name
 from the data folder's tables, registered as views under their table names.
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to its reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Job name to the SQL text of its expected result."""
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):

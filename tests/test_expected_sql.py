@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ import duckdb
 import pytest
 
 from encore.plans import jobs
-from encore.plans.sql import reference_sql
+from encore.plans.sql import expected_sql
 from tests.compare import assert_same_rows, spark_rows
 
 TABLES = ["play_pages", "track_documents", "fact_listening_history", "dim_tracks"]
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def duckdb_rows(folder: str, sql: str):
@@ -25,7 +25,7 @@ def duckdb_rows(folder: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_expected_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     actual = spark_rows(getattr(jobs, name)(spark, folder))
     expected = duckdb_rows(folder, SQL[name])
