@@ -73,7 +73,12 @@ def classify_pages(pages: DataFrame) -> DataFrame:
         .otherwise(F.lit(CORRUPT))
     )
     one_by_one = F.transform(F.col("raw.items"), lambda x: F.from_json(x, schemas.ITEM_JSON))
-    items = F.when(fast_ok, F.col("doc.items")).otherwise(one_by_one)
+    # Raw texts lose the quotes of a string element, so a string holding object
+    # text would read as an object; each element's JSON kind is taken from a
+    # Variant reading of the page (left as is if that reading fails).
+    kinds = F.expr("transform(try_variant_get(try_parse_json(body), '$.items', 'array<variant>'), e -> schema_of_variant(e))")
+    objects_only = F.zip_with(one_by_one, kinds, lambda x, kind: F.when(kind.startswith("OBJECT"), x))
+    items = F.when(fast_ok, F.col("doc.items")).otherwise(F.when(kinds.isNull(), one_by_one).otherwise(objects_only))
     return second.select(
         "page_id",
         "listener_id",

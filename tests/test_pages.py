@@ -92,6 +92,8 @@ def odd_pages(spark):
                     item(played_at="2025-13-45T10:00:00Z"),
                     item(played_at=None),
                     item(name=" Ünïcödé  "),
+                    json.dumps(item()),
+                    [item()],
                 ]
             },
             ensure_ascii=True,
@@ -128,5 +130,8 @@ def test_odd_pages_named_cases(spark):
     assert flat[13].played_ts is None
     assert flat[14].played_at is None
     assert flat[15].track_name == " Ünïcödé  "
+    items = {r.item_pos: r for r in page_ops.explode_items(df).where("page_id = 8").collect()}
+    assert not items[16].has_track and items[16].played_at is None
+    assert not items[17].has_track and items[17].played_at is None
     listener = {r.page_id: r.listener_id for r in page_ops.flatten_plays(df).collect()}
     assert listener[99] == 0
