@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from encore.plans import jobs
@@ -55,3 +57,13 @@ def test_per_listener_top_k_is_limited_before_the_shuffle(spark, sf0001):
 def test_fact_anti_join_keys_include_the_date(spark, sf0001):
     text = plan(jobs.new_facts(spark, sf0001))
     assert "LeftAnti" in text and "play_date" in text[text.index("LeftAnti"):]
+
+
+def test_document_charts_share_one_rollup_and_limit_before_the_shuffle(spark, sf0001):
+    from encore.operators import charts
+
+    facts, tracks = jobs._inputs(spark, sf0001)
+    text = plan(charts.publish_stats(facts, tracks, jobs.REPORT_AS_OF))
+    assert "Expand" in text and "WindowGroupLimit" in text
+    scans = re.findall(r"^\(\d+\) Scan parquet", text, re.M)
+    assert len(scans) <= 3
