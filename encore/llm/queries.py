@@ -6,9 +6,12 @@ runs can be compared without moving the corpus.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm import bpe
 from encore.llm.passages import remove_repeated_passages
 from encore.llm.tables import documents
 
@@ -17,3 +20,15 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand earlier in the corpus, and a digest of the rest."""
     return remove_repeated_passages(documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_definition() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    definition = tokenizer_definition()
+    return bpe.decode(bpe.encode(documents(spark, folder), definition), definition).select(
+        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
