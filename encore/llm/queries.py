@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import bpe
+from encore.llm.jaccard import similar_documents
 from encore.llm.passages import remove_repeated_passages
 from encore.llm.tables import documents
 
@@ -32,3 +33,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     definition = tokenizer_definition()
     return bpe.decode(bpe.encode(documents(spark, folder), definition), definition).select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 or more over three-word shingles."""
+    return similar_documents(documents(spark, folder), length=3, percent=90)
