@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.tables import written
@@ -16,19 +16,18 @@ def components(edges: DataFrame) -> DataFrame:
     and groups the edges in Spark; a round's edges are written before the next.
     Nodes that are only linked with themselves, or with nulls, have no row.
     """
-    def turned(a, b) -> DataFrame:
-        return edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b")
-
-    def toward_least(pairs: DataFrame) -> DataFrame:
-        return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("least")), "a")
-
-    pairs, before = written(turned(F.col("a"), F.col("b")).distinct(), "components"), None
+    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    pairs, before = written(pairs, "components"), None
     while (now := pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()) != before:
         before = now
         both = pairs.union(pairs.select("b", "a"))
-        large = toward_least(both).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
-        small = toward_least(large).select(F.explode(F.array(
-            F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-        pairs = written(small.select("e.a", "e.b").where("a != b").distinct(), "components")
+        large = both.join(both.groupBy("a").agg(F.min("b").alias("least")), "a").where("b > a").select(
+            F.col("b").alias("a"), F.least("least", "a").alias("b"))
+        # A node has few smaller neighbours now: the least ones of its neighbours.
+        small = large.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+        edge = F.when(F.col("b") == F.col("least"), F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+        pairs = written(
+            small.select(F.explode(F.array(edge, F.struct("a", F.col("least").alias("b")))).alias("e")).select("e.a", "e.b").distinct(),
+            "components")
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         pairs.select("b", "b").distinct())

@@ -5,13 +5,15 @@ n-gram; its product with its own transpose holds all overlaps. It is worked out
 in blocks, and most of it never:
 
 1. Documents with equal sets are one row of the matrix.
-2. The matrix is dealt out in blocks of n-grams. A block counts the rows of each
-   n-gram and hands back those in two rows or more; no others add to an overlap.
-3. A row whose shared n-grams are fewer than its size demands of any partner is
+2. A row's first n-grams, in the order of their hashes, are dealt out in blocks
+   of n-grams: so many that two rows that are alike have several in common there.
+   A block counts the rows of each n-gram and hands back those in two or more.
+3. A row with fewer shared n-grams than its size demands of any partner is
    dropped. Of the others, only so many of the rarest n-grams are compared as
    a partner can't all lack.
 4. Rows that meet there form small groups, and each group's block of the product
-   is multiplied out. Pairs below the overlap that both sizes demand are discarded.
+   is multiplied out over all n-grams. Pairs below the overlap that both sizes
+   demand are discarded.
 
 N-grams and sets are told apart by 64-bit hashes.
 """
@@ -31,6 +33,22 @@ from encore.llm.tables import identified, written
 from encore.llm.words import mix, slices
 
 BLOCK_ENTRIES = 1 << 21  # of the matrix, in one block at once
+LEAST_BLOCKS = 16  # so that small corpora are spread over tasks too
+
+
+def _overlap(size, percent: int):
+    """The least overlap of a set of this size with any that is alike."""
+    return -(-percent * size // 100)
+
+
+def _early(size, percent: int):
+    """How many of the common n-grams are looked for among the first ones."""
+    return np.maximum((100 - percent) * size // 100, 1)
+
+
+def _dealt(size, percent: int):
+    """How many first n-grams hold that many common ones: a partner lacks no more than the rest."""
+    return size - _overlap(size, percent) + _early(size, percent)
 
 
 def _measure(length: int):
@@ -50,19 +68,20 @@ def _contents(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
-def _deal(length: int, blocks: int):
+def _deal(length: int, percent: int, blocks: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each set and block: the set's n-grams that fall in the block."""
+        """A row for each set and block: those of the set's first n-grams that fall in the block."""
         for batch in slices(batches):
             values, first = shingle_sets(batch.column("text"), length)
             nodes, sizes = _contents(values, first), np.diff(first)
             once = np.zeros(len(nodes), bool)
             once[np.unique(nodes, return_index=True)[1]] = True
             of = np.repeat(np.arange(len(nodes)), sizes)
-            keep = once[of]
+            keep = once[of] & (np.arange(len(of)) - first[of] < _dealt(sizes, percent)[of])
             values, of = values[keep], of[keep]
-            key = of * blocks + ((values >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
-            # values of a set are sorted, so its blocks are already in order
+            key = of * blocks + (mix(values) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(key, kind="stable")
+            values, of, key = values[order], of[order], key[order]
             begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
             at = of[begins]
             yield pa.RecordBatch.from_arrays([
@@ -122,16 +141,16 @@ def _bounded(percent: int):
             nodes, size = group.column("node").to_numpy(), group.column("size").to_numpy()
             begins = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
             shared = np.add.reduceat(counts, begins)
-            enough = 100 * shared >= percent * size[begins]
+            size = size[begins]
+            # A partner may be smaller, down to the least overlap, and then fewer common n-grams come early.
+            needed = _early(_overlap(size, percent), percent)
+            enough = shared >= needed
             of = np.repeat(np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(nodes)))), counts)
             keep = enough[of]
             order = np.lexsort((values[keep], found[keep], of[keep]))
-            size, shared = size[begins][enough], shared[enough]
-            needed = -(-percent * size // 100)  # a partner has at least so many of its n-grams
-            rows = np.maximum(size - needed + 1 - (size - shared), 0)
             yield pa.RecordBatch.from_arrays([
-                pa.array(nodes[begins][enough]), pa.array(size), pa.array(rows), packed(values[keep][order], shared),
-            ], ["node", "size", "compared", "shingles"])
+                pa.array(nodes[begins][enough]), pa.array((shared - needed + 1)[enough]), packed(values[keep][order], shared[enough]),
+            ], ["node", "compared", "shingles"])
 
     return bounded
 
@@ -234,7 +253,18 @@ def _multiply_apart(percent: int):
     return multiply_apart
 
 
-def _links(rows: DataFrame, percent: int) -> DataFrame:
+def _full(length: int):
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values, first = shingle_sets(batch.column("text"), length)
+            size = np.diff(first)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("part"), batch.column("node"), pa.array(size), packed(values, size)], ["part", "node", "size", "shingles"])
+
+    return full
+
+
+def _links(rows: DataFrame, docs: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
     """Edges between sets that connect all that are alike, directly or through others."""
     meetings = (
         rows.mapInArrow(_rarest, "shingle long, node long")
@@ -242,7 +272,10 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
         .mapInArrow(_meet, "a long, b long").distinct()
     )
     groups = components(meetings).withColumnRenamed("component", "part")
-    members = written(rows.drop("compared").join(groups, "node"), "jaccard")
+    chosen = groups.join(classes, "node").select(F.col("first_id").alias("doc_id"), "node", "part")
+    members = written(
+        docs.join(chosen, "doc_id").select("part", "node", "text")
+        .mapInArrow(_full(length), "part long, node long, size long, shingles binary"), "jaccard")
     blocks = members.groupBy("part").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_ENTRIES)).cast("int").alias("blocks"))
     members = members.join(blocks, "part")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -279,17 +312,19 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     """
     docs = identified(docs)
     sets = written(docs.mapInArrow(_measure(length), "doc_id long, n_shingles long, node long"), "jaccard")
-    classes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
-    blocks = -(-(classes.agg(F.sum("size")).first()[0] or 1) // BLOCK_ENTRIES)
+    classes = written(
+        sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")), "jaccard")
+    entries = classes.agg(F.sum("size")).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, -(-_dealt(entries, percent) // BLOCK_ENTRIES))
     shared = (
-        docs.mapInArrow(_deal(length, blocks), "block int, node long, size long, shingles binary")
-        .repartition(blocks, "block").sortWithinPartitions("block")
+        docs.mapInArrow(_deal(length, percent, int(blocks)), "block int, node long, size long, shingles binary")
+        .repartition(int(blocks), "block").sortWithinPartitions("block")
         .mapInArrow(_share, "node long, size long, shingles binary, found binary")
     )
     rows = written(
         shared.repartition("node").sortWithinPartitions("node")
-        .mapInArrow(_bounded(percent), "node long, size long, compared long, shingles binary"), "jaccard")
-    linked = components(_links(rows, percent))
+        .mapInArrow(_bounded(percent), "node long, compared long, shingles binary"), "jaccard")
+    linked = components(_links(rows, docs, classes, length, percent))
     least = linked.join(classes, "node").groupBy("component").agg(F.min("first_id").alias("least_id"))
     named = classes.join(linked.join(least, "component").select("node", "least_id"), "node", "left")
     named = written(named.select("node", F.coalesce("least_id", "first_id").alias("least_id")), "jaccard")

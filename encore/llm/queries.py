@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe
+from encore.llm import bpe, lines, quality, toxicity, warc
+from encore.llm.fingerprints import edit_sensitivity
 from encore.llm.jaccard import similar_documents
+from encore.llm.mixing import mix
 from encore.llm.passages import remove_repeated_passages
 from encore.llm.tables import documents
+from encore.session import new_work_dir
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +41,46 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 or more over three-word shingles."""
     return similar_documents(documents(spark, folder), length=3, percent=90)
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how near it stays to its half-replaced text and to the next document."""
+    return edit_sensitivity(documents(spark, folder)).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Posterior quality of every document; a source is a site and its languages are sections."""
+    docs = documents(spark, folder)
+    return quality.assess(docs, quality.fit(docs, labels(spark, folder)), F.col("source"), F.col("lang"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model that never saw the labels of one fifth of them (``held_out``)."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = documents(spark, folder)
+    model = toxicity.fit(docs, labels(spark, folder).where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken of every document so that sources come near their target weights."""
+    return mix(documents(spark, folder), F.array("source"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the web archives that it was written to."""
+    archives = f"{new_work_dir(spark, 'archives')}/warc"
+    archives = archives if "://" in archives else f"file://{archives}"
+    index = warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
+    return warc.read_records(index, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules of every document, and whether it is kept."""
+    docs = documents(spark, folder)
+    return lines.judge(docs, lines.fit(docs, labels(spark, folder)))
