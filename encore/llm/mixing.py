@@ -93,7 +93,7 @@ def _cuts(rows: DataFrame, extra: dict[str, int]) -> dict[str, tuple[int, int]]:
 
     Each pass adds up the sizes in equal ranges of hashes inside the range that
     the cut is known to lie in, until it holds about one document. The further
-    document is the largest that fits what is missing then.
+    document is the one whose size is nearest to what is missing then.
     """
     spark = rows.sparkSession
     state = {p: (0, e) for p, e in extra.items()}  # start of the range, words still missing there
@@ -116,7 +116,8 @@ def _cuts(rows: DataFrame, extra: dict[str, int]) -> dict[str, tuple[int, int]]:
                 low = (b["bin"] + 1) << shift
             state[r["pattern"]] = (low, missing)
     table = spark.createDataFrame([(p, *x) for p, x in state.items()], "pattern string, low long, missing long")
-    last = rows.join(F.broadcast(table), "pattern").where("hash >= low and size <= missing").groupBy("pattern").agg(F.max_by("hash", F.struct("size", "hash")).alias("hash"))
+    last = rows.join(F.broadcast(table), "pattern").where("hash >= low and size < 2 * missing").groupBy("pattern").agg(
+        F.min_by("hash", F.struct(F.abs(F.col("size") - F.col("missing")), "hash")).alias("hash"))
     further = {r["pattern"]: r["hash"] for r in last.collect()}
     return {p: (low, further.get(p, -1)) for p, (low, _) in state.items()}
 

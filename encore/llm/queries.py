@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, lines, quality, toxicity, warc
+from encore.llm import bpe, lines, privacy, quality, toxicity, warc
 from encore.llm.fingerprints import edit_sensitivity
 from encore.llm.jaccard import similar_documents
 from encore.llm.mixing import mix
@@ -84,3 +84,10 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules of every document, and whether it is kept."""
     docs = documents(spark, folder)
     return lines.judge(docs, lines.fit(docs, labels(spark, folder)))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    counts = (F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(privacy.PATTERNS))
+    return privacy.personal_spans(documents(spark, folder)).select(
+        "doc_id", *counts, F.sha2(privacy.listed(F.col("base")), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))

@@ -236,3 +236,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sigmoid(x @ weights[:-1] + weights[-1]))], ["doc_id", "score"])
 
     return identified(docs).mapInArrow(scores, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores below ``limit``."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.array(model.weights)
+        for batch in slices(batches):
+            x = _hits(model, batch.column("text").to_pylist())
+            yield batch.filter(pa.array(sigmoid(x @ weights[:-1] + weights[-1]) < limit))
+
+    return docs.mapInArrow(kept, docs.schema)
