@@ -41,7 +41,9 @@ def resemblance(a: np.ndarray, b: np.ndarray, size: int = SIZE) -> float:
     both = np.sort(np.concatenate([a, b]))
     twice = both[1:] == both[:-1]
     last = np.append(~twice, True)
-    union = min(size, int(last.sum())) if len(both) else 0
+    union = int(last.sum()) if len(both) else 0
+    if max(len(a), len(b)) >= size:  # one of them is not the whole set
+        union = min(size, union)
     if not union:
         return 1.0
     bound = both[last][union - 1]
