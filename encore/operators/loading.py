@@ -93,7 +93,7 @@ def uncached_track_ids(new_plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def lookup_track_metadata(uncached: DataFrame, flat_tracks: DataFrame) -> DataFrame:
     """Usable documents of uncached ids; an id may have several."""
-    return flat_tracks.join(uncached, "track_id", "left_semi")
+    return flat_tracks.join(uncached, "track_id", "left_semi").select(*flat_tracks.columns)
 
 
 def new_tracks(resolved: DataFrame) -> DataFrame:

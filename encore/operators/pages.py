@@ -35,13 +35,17 @@ OK, NO_ITEMS, CORRUPT = "ok", "no_items", "corrupt"
 JSON_WHITESPACE = " \t\n\r"
 
 
-def ends_as_object(text) -> F.Column:
-    """The text's last non-whitespace character closes an object.
+def is_json_object(text) -> F.Column:
+    """The whole text is one valid JSON object.
 
-    Spark's JSON reader stops after the first complete value, so text after
-    it (``{...} junk``) would otherwise pass as valid.
+    Spark's JSON reader stops after the first complete value, so text after it
+    (``{...} junk``) would pass as valid. Read as a field that another one
+    follows, the text must end where its value does.
     """
-    return F.coalesce(F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit("}")), F.lit(False))
+    inside = F.concat(F.lit('{"page":'), text, F.lit(',"end":1}'))
+    whole = F.from_json(inside, "page string, end int, _corrupt_record string", JSON_OPTIONS)
+    starts = F.startswith(F.ltrim(text, F.lit(JSON_WHITESPACE)), F.lit("{"))
+    return F.coalesce(starts & (whole["end"] == 1) & whole["_corrupt_record"].isNull(), F.lit(False))
 
 
 def _parsed_ok(doc: F.Column) -> F.Column:
@@ -56,7 +60,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     """
     fast = F.from_json("body", schemas.PAGE_JSON, JSON_OPTIONS)
     parsed = pages.select("page_id", "listener_id", "fetched_at", "body", fast.alias("doc"))
-    whole = ends_as_object(F.col("body"))
+    whole = is_json_object(F.col("body"))
     fast_ok = _parsed_ok(F.col("doc")) & whole
     # Only pages the first reading rejects are read again: with raw items
     # (an element that is not an object), as a bare object (items not an

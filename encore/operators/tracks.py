@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import has_key
-from encore.operators.pages import JSON_OPTIONS, ends_as_object
+from encore.operators.pages import JSON_OPTIONS, is_json_object
 
 # Reasons a successful lookup gives no row, in the order they are tested.
 SKIP_REASONS = ["not_json", "no_name", "no_album", "no_artists", "bad_first_artist"]
@@ -31,7 +31,7 @@ def examine_documents(documents: DataFrame) -> DataFrame:
     first = F.get_json_object(F.col("doc.artists"), "$[0]")
     parsed = parsed.withColumn("first_artist", first)
     reason = (
-        F.when(F.json_object_keys("body").isNull() | ~ends_as_object(F.col("body")), F.lit("not_json"))
+        F.when(F.json_object_keys("body").isNull() | ~is_json_object(F.col("body")), F.lit("not_json"))
         .when(~has_key(F.col("body"), "name"), F.lit("no_name"))
         .when(~has_key(F.col("doc.album"), "name"), F.lit("no_album"))
         .when(F.coalesce(F.json_array_length("doc.artists"), F.lit(0)) == 0, F.lit("no_artists"))

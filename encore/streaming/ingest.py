@@ -20,6 +20,7 @@ twice, and a restart from the checkpoint reads only files not yet committed.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +55,12 @@ def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 class IngestBatch:
     """The ``foreachBatch`` function of the ingest stream.
 
-    Every append of micro-batch ``e`` is a run named after ``e``. A retry of
-    the batch (after a crash, Spark replays the same files under the same
-    id) reuses whatever that batch already committed instead of computing it
-    again, so each batch takes effect exactly once.
+    Every append of micro-batch ``e`` is a run named after the stream and ``e``.
+    A retry of the batch (after a crash, Spark replays the same files under the
+    same id) reuses whatever that batch already committed instead of computing
+    it again, so each batch takes effect exactly once. The stream's own id comes
+    from its ``checkpoint``: a new checkpoint is a new stream, whose batches are
+    never taken for those of an earlier one.
     """
 
     def __init__(
@@ -68,6 +71,7 @@ class IngestBatch:
         as_of=None,
         default_listener_id: int = 0,
         views: StreamViews | None = None,
+        checkpoint: str | None = None,
     ):
         self.warehouse = warehouse
         self.documents = documents
@@ -75,19 +79,28 @@ class IngestBatch:
         self.as_of = as_of
         self.default_listener_id = default_listener_id
         self.views = views
+        self.checkpoint = checkpoint
+        self._stream = None
 
-    def _once(self, name: str, epoch_id: int, compute, schema) -> tuple[DataFrame, bool]:
+    def stream(self, spark: SparkSession) -> str:
+        """The id that Spark wrote into the checkpoint before the first batch."""
+        if self._stream is None:
+            text = spark.read.text(f"{self.checkpoint}/metadata").first()[0] if self.checkpoint else '{"id": ""}'
+            self._stream = json.loads(text)["id"].replace("-", "")
+        return self._stream
+
+    def _once(self, name: str, epoch_id: int, compute, schema) -> DataFrame:
         """This batch's committed run of ``name``, appending ``compute()`` if there is none yet."""
         wh = self.warehouse
-        prefix = epoch_prefix(epoch_id)
+        prefix = epoch_prefix(epoch_id, self.stream(wh.spark))
         done = wh.committed_run(name, prefix)
         if done is not None:
-            return wh.read_run(done, schema), False
+            return wh.read_run(done, schema)
         rows = compute()
         if rows.isEmpty():
-            return rows, False
+            return rows
         path = wh.append(name, rows, schema, prefix)
-        return wh.read_run(path, schema), True
+        return wh.read_run(path, schema)
 
     def __call__(self, pages: DataFrame, epoch_id: int) -> None:
         spark = pages.sparkSession
@@ -116,11 +129,12 @@ class IngestBatch:
             resolved = loading.lookup_track_metadata(uncached, track_ops.flatten_tracks(self.documents))
             return stage(loading.new_tracks(resolved), f"{staging}/tracks", schemas.TRACKS)
 
-        new_tracks, tracks_added = self._once(TRACKS, epoch_id, tracks, schemas.TRACKS)
-        new_facts, facts_added = self._once(FACTS, epoch_id, facts, schemas.FACTS)
+        new_tracks = self._once(TRACKS, epoch_id, tracks, schemas.TRACKS)
+        new_facts = self._once(FACTS, epoch_id, facts, schemas.FACTS)
         if self.views is not None:
-            self.views.update(epoch_id, new_facts, new_tracks)
-        if self.stats_path and (tracks_added or facts_added):
+            self.views.update(epoch_id, new_facts, new_tracks, self.stream(spark))
+        # A replayed batch may have been stopped after its appends, so what counts is that it has any.
+        if self.stats_path and not (new_tracks.isEmpty() and new_facts.isEmpty()):
             document = charts.publish_stats(wh.facts(), wh.tracks(), self.as_of)
             sinks.write_stats_document(document, self.stats_path)
 
@@ -147,7 +161,7 @@ def start_ingest(
         views.seed()
     stream = landed_stream(spark, landing_folder, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(IngestBatch(warehouse, documents, stats_path, as_of, views=views))
+        stream.writeStream.foreachBatch(IngestBatch(warehouse, documents, stats_path, as_of, views=views, checkpoint=checkpoint))
         .option("checkpointLocation", checkpoint)
         .queryName(f"ingest_{uuid.uuid4().hex[:8]}")
     )

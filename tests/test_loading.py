@@ -42,8 +42,7 @@ def test_step_by_step(spark, data_root, scale):
     uncached = ids - {t["track_id"] for t in tracks}
     assert_same_rows(spark_rows(jobs.uncached_track_ids(spark, folder)), [(i,) for i in uncached], "uncached")
     looked = [r for r in oracle.flatten_tracks(docs) if r[1] in uncached]
-    actual = spark_rows(jobs.lookup_track_metadata(spark, folder).select(
-        "lookup_id", "track_id", "track_name", "artist_name", "artist_id", "album_name", "popularity"))
+    actual = spark_rows(jobs.lookup_track_metadata(spark, folder))
     assert_same_rows(actual, looked, "lookup")
     assert_same_rows(spark_rows(jobs.new_tracks(spark, folder)), oracle.new_tracks(pages, facts, tracks, docs), "tracks")
 

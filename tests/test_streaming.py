@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import charts, history, loading
+from encore.operators import pages as page_ops
 from encore.plans import streams
 from encore.plans.load import REJECTED_SCHEMA
 from encore.sources import landing
 from encore.sources.tables import Warehouse, read_documents, read_pages
-from encore.streaming.ingest import IngestBatch, landed_stream
+from encore.streaming.ingest import IngestBatch, landed_stream, start_ingest
 from encore.streaming.views import StreamViews
 from tests import oracle
 from tests.compare import assert_same_rows, spark_rows
@@ -135,3 +136,23 @@ def test_stream_reads_files_in_fetch_order(spark, sf0001, work):
 def test_dedup_within_watermark_keeps_one_row_per_key(spark, sf0001):
     out = streams.stream_dedup_watermark(spark, sf0001)
     assert out.count() == out.select("listener_id", "played_at").distinct().count()
+
+
+def test_second_stream_with_new_checkpoint_loses_no_plays(spark, sf0001, work):
+    pages = read_pages(spark, sf0001)
+    middle = pages.agg(F.percentile_approx(F.col("fetched_at").cast("double"), 0.5)).first()[0]
+    wh = Warehouse(spark, f"{work}/wh", snapshot=sf0001)
+    for i, part in enumerate((F.col("fetched_at").cast("double") <= middle, F.col("fetched_at").cast("double") > middle)):
+        landing.land_pages(pages.where(part), f"{work}/landing{i}").count()
+        start_ingest(spark, f"{work}/landing{i}", wh, read_documents(spark, sf0001), f"{work}/checkpoint{i}").awaitTermination()
+    assert_same_rows(spark_rows(wh.facts()), expected_stream_facts(sf0001), "facts")
+
+
+@pytest.mark.parametrize("body, status", [
+    ("{'error': 1}", "corrupt"), ('{"items": []} {"a":1}', "corrupt"), ('{"items":[]} x}', "corrupt"), ('{"items":[]', "corrupt"),
+    ('[{"items": []}]', "corrupt"), ('{"error": {"status": 500}}', "no_items"), (' {"items": []}\n', "ok"),
+])
+def test_only_one_valid_json_object_is_a_page(spark, body, status):
+    row = (1, 2, None, None, body)
+    frame = spark.createDataFrame([row], "page_id long, listener_id long, fetched_at timestamp, after_ms long, body string")
+    assert page_ops.read_play_pages(frame).first()["status"] == status
