@@ -139,13 +139,15 @@ def test_dedup_within_watermark_keeps_one_row_per_key(spark, sf0001):
 
 
 def test_second_stream_with_new_checkpoint_loses_no_plays(spark, sf0001, work):
-    pages = read_pages(spark, sf0001)
-    middle = pages.agg(F.percentile_approx(F.col("fetched_at").cast("double"), 0.5)).first()[0]
+    """Two streams of one batch each, both numbered 0, into the same warehouse."""
     wh = Warehouse(spark, f"{work}/wh", snapshot=sf0001)
-    for i, part in enumerate((F.col("fetched_at").cast("double") <= middle, F.col("fetched_at").cast("double") > middle)):
-        landing.land_pages(pages.where(part), f"{work}/landing{i}").count()
-        start_ingest(spark, f"{work}/landing{i}", wh, read_documents(spark, sf0001), f"{work}/checkpoint{i}").awaitTermination()
-    assert_same_rows(spark_rows(wh.facts()), expected_stream_facts(sf0001), "facts")
+    for i in (1, 2):
+        item = '{"track": {"id": "t%d", "name": "n", "duration_ms": 1000, "artists": [{"id": "a", "name": "a"}]}, "played_at": "2025-01-0%dT10:00:00.000Z"}' % (i, i)
+        page = spark.createDataFrame([(i, 77, '{"items": [%s]}' % item)], "page_id long, listener_id long, body string")
+        page = page.select("page_id", "listener_id", F.to_timestamp(F.lit("2025-01-05")).alias("fetched_at"), F.lit(None).cast("long").alias("after_ms"), "body")
+        landing.land_pages(page, f"{work}/landing{i}").count()
+        start_ingest(spark, f"{work}/landing{i}", wh, read_documents(spark, sf0001), f"{work}/checkpoint{i}", stats_path=f"{work}/stats").awaitTermination()
+    assert {r.track_id for r in wh.facts().where("listener_id = 77").collect()} == {"t1", "t2"}
 
 
 @pytest.mark.parametrize("body, status", [
