@@ -102,6 +102,12 @@ def violation_report(batch: DataFrame, names: list[str] | None = None) -> DataFr
     return counts.select(F.expr(f"stack({len(names)}, {pairs}) as (rule, violations)"))
 
 
+def page_violations(tagged: DataFrame) -> DataFrame:
+    """``page_id, rule, violations`` for every rule that a page's plays break."""
+    broken = rejected_plays(tagged).select("page_id", F.explode("reasons").alias("rule"))
+    return broken.groupBy("page_id", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+
 def enforce_strict(batch: DataFrame) -> DataFrame:
     """Return ``batch`` unchanged when every row passes; otherwise raise ``ContractViolation``."""
     counts = violation_counts(batch).first().asDict()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import epoch_ms, utc_date
-from encore.operators.loading import PLAY_KEY, high_water_mark
+from encore.operators.loading import PLAY_KEY, high_water_mark, stored_on_dates_of
 
 
 def conflicting_replays(valid: DataFrame, facts: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def late_plays_behind_cursor(valid: DataFrame, facts: DataFrame) -> DataFrame:
         )
         .dropDuplicates(PLAY_KEY)
     )
-    stored = facts.select(*PLAY_KEY, "play_date")
+    stored = stored_on_dates_of(valid, facts).select(*PLAY_KEY, "play_date")
     return behind.join(stored, [*PLAY_KEY, "play_date"], "left_anti").drop("play_date")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import iso_week_label, listening_time_text
@@ -83,3 +83,35 @@ def listener_reach_per_week(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     return named.groupBy("iso_week", "artist_name").agg(
         F.countDistinct("listener_id").alias("listeners"), F.sum("n").cast("long").alias("plays")
     )
+
+
+def listening_sessions(facts: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Each listener's plays cut where more than ``pause`` lies between two, with the time really listened.
+
+    A play ends when the listener's next one begins, if that is before its full
+    length. Plays are put in order within each listener's day, and days and the
+    sessions in them within each listener, so that a listener with a large share
+    of all plays is spread over as many tasks as there are days.
+    """
+    day = Window.partitionBy("listener_id", "play_date").orderBy("played_ts", "played_at")
+    days = facts.groupBy("listener_id", "play_date").agg(F.min("played_ts").alias("first_ts"), F.max("played_ts").alias("last_ts"))
+    by_day = Window.partitionBy("listener_id").orderBy("play_date")
+    days = days.select(
+        "listener_id", "play_date", F.lag("last_ts").over(by_day).alias("day_before"), F.lead("first_ts").over(by_day).alias("day_after"))
+    plays = facts.select("listener_id", "play_date", "played_ts", "played_at", "duration_ms").join(days, ["listener_id", "play_date"])
+    before = F.coalesce(F.lag("played_ts").over(day), "day_before")
+    until_next = F.unix_millis(F.coalesce(F.lead("played_ts").over(day), "day_after")) - F.unix_millis("played_ts")
+    opens = before.isNull() | (F.col("played_ts") > before + F.expr(f"INTERVAL {pause}"))
+    plays = plays.withColumns({"opened": F.when(opens, F.col("played_ts")), "listened": F.least("duration_ms", until_next)})
+    parts = (
+        plays.withColumn("opened", F.max("opened").over(day))
+        .groupBy("listener_id", "play_date", "opened")
+        .agg(F.max("played_ts").alias("last_play"), F.count(F.lit(1)).alias("plays"), F.sum("listened").alias("listened_ms"))
+    )
+    # A day's plays before its first session belong to the last session opened before that day.
+    so_far = Window.partitionBy("listener_id").orderBy("play_date", "opened")
+    return (
+        parts.withColumn("session_start", F.last("opened", ignorenulls=True).over(so_far))
+        .groupBy("listener_id", "session_start")
+        .agg(F.max("last_play").alias("last_play"), F.sum("plays").alias("plays"), F.sum("listened_ms").alias("listened_ms"))
+    )

@@ -6,9 +6,9 @@ so each transform here removes keys that are already stored. Duplicate
 candidates of one key collapse with ``min(struct(...))`` as a partial
 aggregate; no key is ever collected into one task.
 
-The fact anti-join also matches on ``play_date``: the same ``played_at`` text
-always gives the same date, and the extra key lets Spark prune the stored
-table to the dates present in the batch.
+The same ``played_at`` text always gives the same date, so new plays are only
+compared with the stored plays of their own dates; the rest of the history is
+not read.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import epoch_ms, least_row, utc_date
-from encore.operators.tracks import TRACK_ATTRIBUTES
+from encore.operators.tracks import TRACK_ATTRIBUTES, flatten_tracks
 
 PLAY_KEY = ["listener_id", "played_at"]
 FACT_COLUMNS = ["listener_id", "played_at", "track_id", "duration_ms", "played_ts", "play_date"]
@@ -33,21 +33,13 @@ def cursors_with_overall(facts: DataFrame) -> DataFrame:
     return facts.rollup("listener_id").agg(epoch_ms(F.max("played_ts")).alias("cursor_ms"))
 
 
-# A cursor row is a listener id and a millisecond count, under 32 bytes in a broadcast.
-CURSOR_ROW_BYTES = 32
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def plays_after_cursor(batch: DataFrame, cursors: DataFrame, cursor_rows: int | None = None) -> DataFrame:
+def plays_after_cursor(batch: DataFrame, cursors: DataFrame) -> DataFrame:
     """Rows newer than their listener's cursor; rows with no cursor or no parsed time stay.
 
-    When the caller knows how many cursors there are and they fit the
-    broadcast limit, the cursors are broadcast and the batch is not shuffled
-    by listener at all; otherwise Spark joins by listener, and adaptive
-    execution splits a listener whose plays swamp one partition.
+    Spark broadcasts cursors that it knows to be small. Otherwise it joins by
+    listener, and adaptive execution splits a listener whose plays swamp one
+    partition.
     """
-    if cursor_rows is not None and cursor_rows * CURSOR_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
-        cursors = F.broadcast(cursors)
     joined = batch.join(cursors, "listener_id", "left")
     keep = (
         F.col("cursor_ms").isNull()
@@ -71,15 +63,30 @@ def one_per_key(candidates: DataFrame) -> DataFrame:
     )
 
 
-def unstored(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Rows whose play key is not in ``facts``; the stored row wins."""
-    keys = facts.select(*PLAY_KEY, "play_date")
+def stored_on_dates_of(plays: DataFrame, facts: DataFrame) -> DataFrame:
+    """The stored plays of the dates that ``plays`` has, reading no others.
+
+    The first and the last date are literals that reach the scan. Between them,
+    the dates themselves (a row for each calendar day) prune the table's date
+    partitions when the query runs. ``plays`` is read for this at once, so it
+    should be a written table.
+    """
+    date = utc_date(F.col("played_ts"))
+    first, last = plays.agg(F.min(date).cast("string"), F.max(date).cast("string")).first()
+    spanned = F.col("play_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    days = plays.select(date.alias("play_date")).where(spanned).distinct()
+    return facts.where(spanned).join(F.broadcast(days), "play_date", "left_semi")
+
+
+def unstored(rows: DataFrame, facts: DataFrame, plays: DataFrame) -> DataFrame:
+    """Rows whose play key is not in ``facts``; the stored row wins. ``plays`` is what ``rows`` were chosen from."""
+    keys = stored_on_dates_of(plays, facts).select(*PLAY_KEY, "play_date")
     return rows.join(keys, [*PLAY_KEY, "play_date"], "left_anti")
 
 
 def new_facts(candidates: DataFrame, facts: DataFrame) -> DataFrame:
     """Fact rows to append: one per unseen key, least by ``track_id`` then ``duration_ms``."""
-    return unstored(one_per_key(candidates), facts).select(*FACT_COLUMNS)
+    return unstored(one_per_key(candidates), facts, candidates).select(*FACT_COLUMNS)
 
 
 def distinct_track_ids(new_plays: DataFrame) -> DataFrame:
@@ -91,9 +98,9 @@ def uncached_track_ids(new_plays: DataFrame, tracks: DataFrame) -> DataFrame:
     return distinct_track_ids(new_plays).join(tracks.select("track_id"), "track_id", "left_anti")
 
 
-def lookup_track_metadata(uncached: DataFrame, flat_tracks: DataFrame) -> DataFrame:
-    """Usable documents of uncached ids; an id may have several."""
-    return flat_tracks.join(uncached, "track_id", "left_semi").select(*flat_tracks.columns)
+def lookup_track_metadata(uncached: DataFrame, documents: DataFrame) -> DataFrame:
+    """Usable documents of uncached ids; an id may have several. Only their bodies are parsed."""
+    return flatten_tracks(documents.join(uncached, "track_id", "left_semi"))
 
 
 def new_tracks(resolved: DataFrame) -> DataFrame:
@@ -171,7 +178,7 @@ def replay_in_fetch_order(valid: DataFrame, facts: DataFrame) -> DataFrame:
         "best.played_ts",
         utc_date(F.col("best.played_ts")).alias("play_date"),
     )
-    return unstored(rows, facts).select(*FACT_COLUMNS)
+    return unstored(rows, facts, valid).select(*FACT_COLUMNS)
 
 
 def earliest_copies(valid: DataFrame) -> DataFrame:

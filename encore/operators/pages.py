@@ -9,7 +9,7 @@ page; only such pages are read a second time, with ``items`` as raw texts
 parsed one by one, so a bad element cannot spoil its page.
 
 Copies of a landed file share their ``page_id``. They are removed after
-flattening, on the narrow play rows, rather than on the raw bodies, so the
+flattening, as equal rows among the narrow play rows, rather than on the raw bodies, so the
 shuffle carries a few columns instead of whole pages.
 """
 
@@ -83,6 +83,13 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     kinds = F.expr("transform(try_variant_get(try_parse_json(body), '$.items', 'array<variant>'), e -> schema_of_variant(e))")
     objects_only = F.zip_with(one_by_one, kinds, lambda x, kind: F.when(kind.startswith("OBJECT"), x))
     items = F.when(fast_ok, F.col("doc.items")).otherwise(F.when(kinds.isNull(), one_by_one).otherwise(objects_only))
+    # Likewise a track that is a string holding object text; only pages with such a track are read for it.
+    track_kinds = F.expr(
+        "transform(try_variant_get(try_parse_json(body), '$.items', 'array<variant>'),"
+        " e -> schema_of_variant(try_variant_get(e, '$.track', 'variant')))")
+    no_text = F.zip_with(items, track_kinds, lambda x, kind: F.when(kind == "STRING", x.withField("track", F.lit(None).cast("string"))).otherwise(x))
+    has_text = F.col("body").rlike(r'"track"\s*:\s*"') & track_kinds.isNotNull()
+    items = F.when(has_text, no_text).otherwise(items)
     return second.select(
         "page_id",
         "listener_id",
@@ -99,7 +106,7 @@ def read_play_pages(pages: DataFrame) -> DataFrame:
     return (
         classify_pages(pages)
         .select("page_id", "listener_id", "fetched_at", "status", "n_items")
-        .dropDuplicates(["page_id"])
+        .distinct()
     )
 
 
@@ -115,7 +122,7 @@ def bad_pages(pages: DataFrame) -> DataFrame:
             F.col("status").alias("reason"),
             F.char_length("body").cast("int").alias("n_chars"),
         )
-        .dropDuplicates(["page_id"])
+        .distinct()
     )
 
 
@@ -142,7 +149,7 @@ def explode_items(pages: DataFrame) -> DataFrame:
     return (
         page_items(pages)
         .select("page_id", "item_pos", "played_at", "has_track")
-        .dropDuplicates(["page_id", "item_pos"])
+        .distinct()
     )
 
 
@@ -188,7 +195,7 @@ def flatten_plays(
     if with_fetch:
         cols.append("fetched_at")
     flat = items.select(*cols)
-    return flat.dropDuplicates(["page_id", "item_pos"]) if dedupe else flat
+    return flat.distinct() if dedupe else flat
 
 
 def page_rows(pages: DataFrame, default_listener_id: int = 0) -> DataFrame:
@@ -222,7 +229,7 @@ def page_rows(pages: DataFrame, default_listener_id: int = 0) -> DataFrame:
         "n_items",
         (F.col("item_pos").isNotNull() & is_nonempty_object(track_json)).alias("has_track"),
     )
-    return rows.dropDuplicates(["page_id", "item_pos"])
+    return rows.distinct()
 
 
 def duplicate_landings(pages: DataFrame, documents: DataFrame) -> DataFrame:

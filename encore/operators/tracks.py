@@ -9,7 +9,7 @@ The dimension row is keyed by the id that was requested, never the body's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -22,10 +22,20 @@ SKIP_REASONS = ["not_json", "no_name", "no_album", "no_artists", "bad_first_arti
 TRACK_ATTRIBUTES = ["track_name", "artist_name", "artist_id", "album_name", "popularity"]
 
 
+def _is(kind: str, path: str) -> Column:
+    """The body's value at ``path`` is an object or array, not a string that holds the text of one.
+
+    Only bodies with a string in such a place are read for it.
+    """
+    found = F.expr(f"schema_of_variant(try_variant_get(try_parse_json(body), '{path}', 'variant'))")
+    text = F.col("body").rlike(r'"(?:album|artists)"\s*:\s*\[?\s*"')
+    return F.when(text, F.coalesce(found.startswith(kind), F.lit(False))).otherwise(F.lit(True))
+
+
 def examine_documents(documents: DataFrame) -> DataFrame:
-    """Each distinct lookup with its parsed fields and ``skip_reason`` (null when usable)."""
+    """Each landed lookup with its parsed fields and ``skip_reason`` (null when usable); copies are not removed."""
     doc = F.from_json("body", schemas.DOCUMENT_JSON, JSON_OPTIONS)
-    parsed = documents.dropDuplicates(["lookup_id"]).select(
+    parsed = documents.select(
         "lookup_id", "track_id", "fetched_at", "http_status", "body", doc.alias("doc")
     )
     first = F.get_json_object(F.col("doc.artists"), "$[0]")
@@ -33,10 +43,10 @@ def examine_documents(documents: DataFrame) -> DataFrame:
     reason = (
         F.when(F.json_object_keys("body").isNull() | ~is_json_object(F.col("body")), F.lit("not_json"))
         .when(~has_key(F.col("body"), "name"), F.lit("no_name"))
-        .when(~has_key(F.col("doc.album"), "name"), F.lit("no_album"))
-        .when(F.coalesce(F.json_array_length("doc.artists"), F.lit(0)) == 0, F.lit("no_artists"))
+        .when(~(has_key(F.col("doc.album"), "name") & _is("OBJECT", "$.album")), F.lit("no_album"))
+        .when((F.coalesce(F.json_array_length("doc.artists"), F.lit(0)) == 0) | ~_is("ARRAY", "$.artists"), F.lit("no_artists"))
         .when(
-            ~(has_key(F.col("first_artist"), "id") & has_key(F.col("first_artist"), "name")),
+            ~(has_key(F.col("first_artist"), "id") & has_key(F.col("first_artist"), "name") & _is("OBJECT", "$.artists[0]")),
             F.lit("bad_first_artist"),
         )
     )
@@ -66,7 +76,7 @@ def flatten_tracks(documents: DataFrame, with_fetch: bool = False) -> DataFrame:
     cols = ["lookup_id", "track_id", *TRACK_ATTRIBUTES]
     if with_fetch:
         cols.append("fetched_at")
-    return examined.select(*cols)
+    return examined.select(*cols).distinct()
 
 
 def skipped_track_documents(documents: DataFrame) -> DataFrame:
@@ -75,6 +85,7 @@ def skipped_track_documents(documents: DataFrame) -> DataFrame:
         examine_documents(documents)
         .where((F.col("http_status") == 200) & F.col("skip_reason").isNotNull())
         .select("lookup_id", "track_id", F.col("skip_reason").alias("reason"))
+        .distinct()
     )
 
 
@@ -89,6 +100,7 @@ def relinked_track_documents(documents: DataFrame) -> DataFrame:
         usable.select("lookup_id", "track_id", own_id.alias("body_track_id"), is_text.alias("is_text"))
         .where(F.col("is_text") & (F.col("body_track_id") != F.col("track_id")))
         .select("lookup_id", "track_id", "body_track_id")
+        .distinct()
     )
 
 
@@ -127,6 +139,26 @@ def stale_track_attributes(tracks: DataFrame, documents: DataFrame) -> DataFrame
     )
 
 
+def track_attribute_history(tracks: DataFrame, documents: DataFrame) -> DataFrame:
+    """Every version of each track's attributes with the time from which it was seen.
+
+    The stored row comes first, then usable documents as they were fetched. One
+    that says the same as the one before it starts no version.
+    """
+    stored = tracks.withColumns({"fetched_at": F.lit(None).cast("timestamp"), "lookup_id": F.lit(None).cast("long")})
+    seen = stored.unionByName(flatten_tracks(documents, with_fetch=True))
+    in_order = Window.partitionBy("track_id").orderBy("fetched_at", "lookup_id")
+    values = F.struct(*TRACK_ATTRIBUTES)
+    versions = seen.withColumn("same", values.eqNullSafe(F.lag(values).over(in_order))).where(~F.col("same"))
+    return versions.select(
+        "track_id",
+        F.row_number().over(in_order).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+        *TRACK_ATTRIBUTES,
+    )
+
+
 def shared_name_tracks(tracks: DataFrame) -> DataFrame:
     """Track and artist name pairs held by two or more track ids."""
     return (

@@ -155,7 +155,8 @@ def _new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, _ = _inputs(spark, data_dir)
-    return loading.new_facts(_new_plays(spark, data_dir), facts)
+    plays = stage(_new_plays(spark, data_dir), new_work_dir(spark, "plays"))
+    return loading.new_facts(plays, facts)
 
 
 def distinct_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +169,7 @@ def uncached_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat_tracks = track_ops.flatten_tracks(read_documents(spark, data_dir))
-    return loading.lookup_track_metadata(uncached_track_ids(spark, data_dir), flat_tracks)
+    return loading.lookup_track_metadata(uncached_track_ids(spark, data_dir), read_documents(spark, data_dir))
 
 
 def new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +206,11 @@ def stale_track_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_ops.stale_track_attributes(tracks, read_documents(spark, data_dir))
 
 
+def track_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, tracks = _inputs(spark, data_dir)
+    return track_ops.track_attribute_history(tracks, read_documents(spark, data_dir))
+
+
 def shared_name_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     _, tracks = _inputs(spark, data_dir)
     return track_ops.shared_name_tracks(tracks)
@@ -246,6 +251,12 @@ def capped_incremental_run(spark: SparkSession, data_dir: str, n: int = LATEST_N
     return warehouse.facts()
 
 
+def strict_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a load that takes a page whole or, if any of its plays is bad, not at all."""
+    warehouse, _ = run_load(spark, data_dir, gate="pages")
+    return warehouse.facts()
+
+
 def rerun_ignoring_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, _ = run_load(spark, data_dir, use_cursor=False)
     return warehouse.facts()
@@ -254,7 +265,7 @@ def rerun_ignoring_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_runs_in_fetch_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after one cursor-based run per landed page, pages taken in fetch order."""
     facts, _ = _inputs(spark, data_dir)
-    valid = contract.valid_plays(_tagged(spark, data_dir, with_fetch=True))
+    valid = stage(contract.valid_plays(_tagged(spark, data_dir, with_fetch=True)), new_work_dir(spark, "plays"))
     appended = loading.replay_in_fetch_order(valid, facts)
     return facts.unionByName(appended)
 
@@ -324,6 +335,11 @@ def listening_time_per_listener(spark: SparkSession, data_dir: str) -> DataFrame
     return history.listening_time_per_listener(facts)
 
 
+def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, _ = _inputs(spark, data_dir)
+    return history.listening_sessions(facts)
+
+
 def daily_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, _ = _inputs(spark, data_dir)
     return history.daily_listening_time(facts)
@@ -396,7 +412,8 @@ def conflicting_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_plays_behind_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, _ = _inputs(spark, data_dir)
-    return diagnostics.late_plays_behind_cursor(quarantine_valid_plays(spark, data_dir), facts)
+    plays = stage(quarantine_valid_plays(spark, data_dir), new_work_dir(spark, "plays"))
+    return diagnostics.late_plays_behind_cursor(plays, facts)
 
 
 def future_dated_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from encore import schemas
 from encore.operators import contract, loading, pages as page_ops, tracks as track_ops
 from encore.session import use_utc
+from encore.sources import fs
 from encore.sources.tables import FACTS, REJECTED, TRACKS, Warehouse, stage
 
 REJECTED_SCHEMA = T.StructType(
@@ -73,11 +74,17 @@ def run_load(
     cap: int | None = None,
     append_facts: bool = True,
     default_listener_id: int = 0,
+    gate: str = "plays",
 ) -> LoadRun:
     """Run one load of ``pages`` and ``documents`` into ``warehouse``.
 
     ``append_facts=False`` stops after the dimension append, as a run stopped
     between its two appends would.
+
+    ``gate`` says what a play that breaks the contract keeps out: itself
+    (``"plays"``), its whole page (``"pages"``, each reported with the rules it
+    breaks under ``rejected_pages``), or everything (``"batch"``, which raises
+    ``ContractViolation`` before any play or track is stored).
     """
     use_utc(spark)
     warehouse.init()
@@ -95,17 +102,21 @@ def run_load(
     valid = contract.valid_plays(tagged)
     rejected = contract.rejected_plays(tagged)
 
-    cursor_rows = cursors.count()
-    candidates = loading.plays_after_cursor(valid, cursors, cursor_rows) if use_cursor else valid
+    if gate == "batch":
+        contract.enforce_strict(tagged)
+    elif gate == "pages":
+        bad_pages = stage(contract.page_violations(tagged), f"{warehouse.root}/rejected_pages/run={run.run_id}")
+        valid = valid.join(bad_pages.select("page_id").distinct(), "page_id", "left_anti")
+
+    candidates = loading.plays_after_cursor(valid, cursors) if use_cursor else valid
     to_append = loading.new_facts(candidates, stored_facts)
     if cap is not None:
         to_append = loading.cap_per_listener(to_append, cap)
     new_facts = stage(to_append, f"{run.staging}/facts", schemas.FACTS)
 
-    flat_tracks = track_ops.flatten_tracks(documents)
     uncached = stage(loading.uncached_track_ids(candidates, stored_tracks), f"{run.staging}/uncached")
     new_tracks = stage(
-        loading.new_tracks(loading.lookup_track_metadata(uncached, flat_tracks)),
+        loading.new_tracks(loading.lookup_track_metadata(uncached, documents)),
         f"{run.staging}/tracks",
         schemas.TRACKS,
     )
@@ -149,6 +160,7 @@ def run_load(
         "facts_total": warehouse.facts().count(),
         "tracks_total": warehouse.tracks().count(),
     }
+    fs.remove(spark, run.staging)
     return run
 
 

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def committed_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Sub-folders of ``path`` named ``prefix*`` whose Spark job committed (``_SUCCESS`` present)."""
     fs, hpath = _fs(spark, path)

@@ -65,25 +65,14 @@ def stage(rows: DataFrame, path: str, schema: T.StructType | None = None) -> Dat
     return reader.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table with fewer input splits than the session has cores.
-
-    Parsing a page body is the heaviest per-row work in the engine. A large
-    landed table arrives in many splits and is left alone; a small one (one
-    file, one row group) would otherwise be parsed by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _run_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, PLAY_PAGES))
+def read_pages(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """The landed pages; ``partitions`` deals them out anew, for a table whose few files would leave cores idle."""
+    pages = read_table(spark, folder, PLAY_PAGES)
+    return pages.repartition(partitions) if partitions else pages
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,13 +24,14 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
-from encore.operators import charts, contract, loading, pages as page_ops, tracks as track_ops
+from encore.operators import charts, contract, loading, pages as page_ops
 from encore.plans.load import REJECTED_SCHEMA
 from encore.session import bound_listing, use_utc
-from encore.sources import landing, sinks
+from encore.sources import fs, landing, sinks
 from encore.sources.tables import FACTS, REJECTED, TRACKS, Warehouse, stage
 from encore.streaming.views import StreamViews, epoch_prefix
 
@@ -121,12 +122,12 @@ class IngestBatch:
         valid = contract.valid_plays(tagged)
 
         def facts() -> DataFrame:
-            fresh = loading.unstored(loading.earliest_copies(valid), wh.facts())
+            fresh = loading.unstored(loading.earliest_copies(valid), wh.facts(), valid)
             return stage(fresh.select(*loading.FACT_COLUMNS), f"{staging}/facts", schemas.FACTS)
 
         def tracks() -> DataFrame:
             uncached = loading.uncached_track_ids(valid, wh.tracks())
-            resolved = loading.lookup_track_metadata(uncached, track_ops.flatten_tracks(self.documents))
+            resolved = loading.lookup_track_metadata(uncached, self.documents)
             return stage(loading.new_tracks(resolved), f"{staging}/tracks", schemas.TRACKS)
 
         new_tracks = self._once(TRACKS, epoch_id, tracks, schemas.TRACKS)
@@ -137,6 +138,7 @@ class IngestBatch:
         if self.stats_path and not (new_tracks.isEmpty() and new_facts.isEmpty()):
             document = charts.publish_stats(wh.facts(), wh.tracks(), self.as_of)
             sinks.write_stats_document(document, self.stats_path)
+        fs.remove(spark, staging)
 
 
 def start_ingest(
@@ -184,12 +186,14 @@ def start_dedup_within_watermark(
     Plays arriving later than ``delay`` behind the newest event time are
     discarded by the watermark, so this stream is a fast, bounded-state
     view; the keyed appends of the ingest stream remain the lasting guarantee.
+    A play dated after its fetch counts as played then: a device with a fast
+    clock doesn't move the watermark past other listeners' plays.
     """
     use_utc(spark)
     stream = landed_stream(spark, landing_folder, max_files_per_trigger)
-    flat = page_ops.flatten_plays(stream, dedupe=False)
-    valid = contract.valid_plays(contract.with_reasons(flat))
-    deduped = valid.withWatermark("played_ts", delay).dropDuplicatesWithinWatermark(loading.PLAY_KEY)
+    flat = page_ops.flatten_plays(stream, with_fetch=True, dedupe=False)
+    valid = contract.valid_plays(contract.with_reasons(flat)).withColumn("event_ts", F.least("played_ts", "fetched_at"))
+    deduped = valid.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(loading.PLAY_KEY).drop("event_ts", "fetched_at")
     return (
         deduped.writeStream.format("parquet")
         .option("path", sink)

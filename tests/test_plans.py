@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from encore.operators import loading
 from encore.plans import jobs
 
 
@@ -54,9 +55,17 @@ def test_per_listener_top_k_is_limited_before_the_shuffle(spark, sf0001):
         assert "WindowGroupLimit" in text, name
 
 
-def test_fact_anti_join_keys_include_the_date(spark, sf0001):
-    text = plan(jobs.new_facts(spark, sf0001))
-    assert "LeftAnti" in text and "play_date" in text[text.index("LeftAnti"):]
+def test_new_plays_are_compared_with_stored_plays_of_their_dates_only(spark, sf0001, work):
+    facts, _ = jobs._inputs(spark, sf0001)
+    facts.write.partitionBy("play_date").parquet(f"{work}/facts")
+    jobs.quarantine_valid_plays(spark, sf0001).write.parquet(f"{work}/plays")
+    text = plan(loading.new_facts(spark.read.parquet(f"{work}/plays"), spark.read.schema(facts.schema).parquet(f"{work}/facts")))
+    filters = next(line for line in text.splitlines() if line.startswith("PartitionFilters") and "dynamicpruning" in line)
+    assert "play_date" in filters and ">=" in filters and "<=" in filters
+
+
+def test_copies_of_pages_are_removed_by_hash(spark, sf0001):
+    assert "SortAggregate" not in plan(jobs.flatten_plays(spark, sf0001))
 
 
 def test_document_charts_share_one_rollup_and_limit_before_the_shuffle(spark, sf0001):
