@@ -144,13 +144,14 @@ def _bounded(percent: int):
             size = size[begins]
             # A partner may be smaller, down to the least overlap, and then fewer common n-grams come early.
             needed = _early(_overlap(size, percent), percent)
-            enough = shared >= needed
+            # Different sets of so few n-grams are never alike: one n-gram apart is too much.
+            enough = (shared >= needed) & (100 * size >= percent * (size + 1))
             of = np.repeat(np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(nodes)))), counts)
             keep = enough[of]
             order = np.lexsort((values[keep], found[keep], of[keep]))
             yield pa.RecordBatch.from_arrays([
-                pa.array(nodes[begins][enough]), pa.array((shared - needed + 1)[enough]), packed(values[keep][order], shared[enough]),
-            ], ["node", "compared", "shingles"])
+                pa.array(nodes[begins][enough]), pa.array(size[enough]), pa.array((shared - needed + 1)[enough]), packed(values[keep][order], shared[enough]),
+            ], ["node", "size", "compared", "shingles"])
 
     return bounded
 
@@ -175,80 +176,111 @@ def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, compared = batch.column("node").to_numpy(), batch.column("compared").to_numpy()
         of = np.repeat(np.arange(len(nodes)), counts)
         chosen = np.arange(len(values)) - (np.cumsum(counts) - counts)[of] < compared[of]
-        yield pa.RecordBatch.from_arrays([pa.array(values[chosen].view(np.int64)), pa.array(nodes[of[chosen]])], ["shingle", "node"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values[chosen].view(np.int64)), batch.column("size").take(pa.array(of[chosen])), pa.array(nodes[of[chosen]])], ["shingle", "size", "node"])
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the sets that have an n-gram with the first of them; rows come sorted by n-gram and set."""
-    last = centre = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        shingle, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        new = np.append(shingle[0] != last, shingle[1:] != shingle[:-1])
-        at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-        first = np.where(at < 0, centre if centre is not None else 0, node[at])
-        last, centre = shingle[-1], first[-1]
-        pairs = np.unique(np.stack([node, first], 1)[node != first], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+def _meet(percent: int):
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Link the sets that have an n-gram with the first of them; rows come sorted by n-gram, size and set.
+
+        A gap between sizes that no two alike sets can have on either side starts anew.
+        """
+        last = centre = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shingle, size, node = (batch.column(i).to_numpy() for i in range(3))
+            begins = last is None or shingle[0] != last[0] or 100 * last[1] < percent * size[0]
+            new = np.append(begins, (shingle[1:] != shingle[:-1]) | (100 * size[:-1] < percent * size[1:]))
+            at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+            first = np.where(at < 0, centre if centre is not None else 0, node[at])
+            last, centre = (shingle[-1], size[-1]), first[-1]
+            pairs = np.unique(np.stack([node, first], 1)[node != first], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return meet
 
 
 class _Product:
     """Rows of a block's product of the incidence matrix with its transpose."""
 
-    def __init__(self, group: pa.RecordBatch, percent: int):
+    def __init__(self, group: pa.RecordBatch):
         values, counts = unpacked(group.column("shingles"), np.uint64)
-        self.names, self.columns = np.unique(values, return_inverse=True)
-        self.begins, self.counts, self.percent = np.cumsum(counts) - counts, counts, percent
-        self.size = group.column("size").to_numpy()
-
-    def partners(self, shingles: np.ndarray, size: int) -> np.ndarray:
-        """The block's rows that are alike enough to a set of such a size."""
-        row = np.zeros(len(self.names), np.int64)
-        at = np.minimum(np.searchsorted(self.names, shingles), len(self.names) - 1)
-        row[at[self.names[at] == shingles]] = 1
-        overlap = np.add.reduceat(row[self.columns], self.begins)
-        return np.flatnonzero(100 * overlap >= self.percent * (self.size + size - overlap))
-
-    def row(self, i: int) -> np.ndarray:
-        return self.partners(self.names[self.columns[self.begins[i] :][: self.counts[i]]], self.size[i])
+        _, self.columns = np.unique(values, return_inverse=True)
+        self.begins, self.size = np.append(0, np.cumsum(counts)), group.column("size").to_numpy()
+        self.having = np.repeat(np.arange(len(counts)), counts)[np.argsort(self.columns, kind="stable")]
+        self.column_begins = np.append(0, np.cumsum(np.bincount(self.columns)))
+
+    def overlaps(self, i: int) -> np.ndarray:
+        """How many n-grams each row has in common with one of them."""
+        columns = self.columns[self.begins[i] : self.begins[i + 1]]
+        begins = self.column_begins[columns]
+        counts = self.column_begins[columns + 1] - begins
+        at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.bincount(self.having[at], minlength=len(self.size))
+
+
+def _parts(group: pa.RecordBatch, percent: int, asks: np.ndarray | None = None) -> np.ndarray:
+    """Number the parts of a block whose sets are connected by links.
+
+    With ``asks``, only links of the marked sets count. A link inside a part
+    changes nothing, so many rows needn't be multiplied: those of the largest
+    part, and those too near to a multiplied row to be alike to anything outside
+    its part (one minus the similarity obeys the triangle inequality).
+    """
+    product = _Product(group)
+    part, done = np.arange(group.num_rows), np.zeros(group.num_rows, bool)
+    while True:
+        left = np.flatnonzero(~done & (asks if asks is not None else part != np.bincount(part).argmax()))
+        if not len(left):
+            return part
+        i = left[0]
+        overlap = product.overlaps(i)
+        union = product.size + product.size[i] - overlap
+        alike = 100 * overlap >= percent * union
+        joined = np.unique(part[alike])
+        if len(joined) > 1:
+            part[np.isin(part, joined)] = part[i]
+        similar = overlap / union
+        outside = similar[part != part[i]].max(initial=0)
+        done |= (part == part[i]) & (similar + percent / 100 - 1 > outside + 1e-9)
+        done[i] = True
 
 
 def _multiply(percent: int):
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Link each set of a block with the first that it is connected with there.
 
-        A link between two sets that are connected already changes nothing, so
-        rows inside the largest part found so far aren't multiplied. ``apart``
-        marks sets not connected with the group's first one, where other blocks
-        hold more of the group.
+        ``apart`` marks sets not connected with the group's first one, where
+        other blocks hold more of the group.
         """
         for group in _groups(batches, 2):
-            nodes, product = group.column("node").to_numpy(), _Product(group, percent)
-            part, done = np.arange(len(nodes)), np.zeros(len(nodes), bool)
-            while len(left := np.flatnonzero(~done & (part != np.bincount(part).argmax()))):
-                done[left[0]] = True
-                part[np.isin(part, np.unique(part[product.row(left[0])]))] = part[left[0]]
-            first = np.full(len(nodes), np.iinfo(np.int64).max)
-            np.minimum.at(first, part, nodes)
+            nodes, part = group.column("node").to_numpy(), _parts(group, percent)
             home = part[nodes == group.column("part").to_numpy()]
             apart = (group.column("blocks").to_numpy() > 1) & ~np.isin(part, home)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(first[part]), pa.array(apart)], ["a", "b", "apart"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(_firsts(nodes, part)), pa.array(apart)], ["a", "b", "apart"])
 
     return multiply
 
 
+def _firsts(nodes: np.ndarray, part: np.ndarray) -> np.ndarray:
+    first = np.full(len(nodes), np.iinfo(np.int64).max)
+    np.minimum.at(first, part, nodes)
+    return first[part]
+
+
 def _multiply_apart(percent: int):
     def multiply_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Link the sets marked ``asks`` with all their partners in the block."""
+        """Link the sets marked ``asks`` with the first that they are connected with in the block."""
         for group in _groups(batches, 3):
             asks = group.column("asks").to_numpy(zero_copy_only=False)
             if asks.all() or not asks.any():
                 continue
-            nodes, product = group.column("node").to_numpy(), _Product(group, percent)
-            for i in np.flatnonzero(asks):
-                found = product.row(i)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), nodes[i])), pa.array(nodes[found])], ["a", "b"])
+            nodes = group.column("node").to_numpy()
+            first = _firsts(nodes, _parts(group, percent, asks))
+            linked = first != nodes
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(first[linked])], ["a", "b"])
 
     return multiply_apart
 
@@ -267,9 +299,9 @@ def _full(length: int):
 def _links(rows: DataFrame, docs: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
     """Edges between sets that connect all that are alike, directly or through others."""
     meetings = (
-        rows.mapInArrow(_rarest, "shingle long, node long")
-        .repartition("shingle").sortWithinPartitions("shingle", "node")
-        .mapInArrow(_meet, "a long, b long").distinct()
+        rows.mapInArrow(_rarest, "shingle long, size long, node long")
+        .repartition("shingle").sortWithinPartitions("shingle", "size", "node")
+        .mapInArrow(_meet(percent), "a long, b long").distinct()
     )
     groups = components(meetings).withColumnRenamed("component", "part")
     chosen = groups.join(classes, "node").select(F.col("first_id").alias("doc_id"), "node", "part")
@@ -323,7 +355,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     )
     rows = written(
         shared.repartition("node").sortWithinPartitions("node")
-        .mapInArrow(_bounded(percent), "node long, compared long, shingles binary"), "jaccard")
+        .mapInArrow(_bounded(percent), "node long, size long, compared long, shingles binary"), "jaccard")
     linked = components(_links(rows, docs, classes, length, percent))
     least = linked.join(classes, "node").groupBy("component").agg(F.min("first_id").alias("least_id"))
     named = classes.join(linked.join(least, "component").select("node", "least_id"), "node", "left")
