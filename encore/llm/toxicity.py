@@ -27,7 +27,7 @@ SAMPLE = 4000  # labelled documents of either kind that the lexicon and the weig
 TERMS = 300  # entries of the lexicon at most
 FUZZY_LENGTH = 5  # from this length on, one edit after the first letter is forgiven
 CONTEXT = 8  # words on either side of a hit
-QUOTES = "\"'“”„‟‘’«»‹›`"
+QUOTES = ("\"“”„‟", "'‘’‚‛`", "«»", "‹›")  # marks of one kind open and close a quotation together
 _FEATURES = 6
 
 
@@ -47,6 +47,7 @@ class Letters(NamedTuple):
     start: np.ndarray  # of each run of letters
     end: np.ndarray
     text: np.ndarray
+    ends: np.ndarray  # of each text, after its break
 
 
 def letter_runs(texts: list[str | None]) -> Letters:
@@ -56,7 +57,7 @@ def letter_runs(texts: list[str | None]) -> Letters:
     inside = np.concatenate([[False], letter[points], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     ends = np.cumsum([len(t) + 1 for t in texts])
-    return Letters(points, edges[::2], edges[1::2], np.searchsorted(ends, edges[::2], "right"))
+    return Letters(points, edges[::2], edges[1::2], np.searchsorted(ends, edges[::2], "right"), ends)
 
 
 class Automaton:
@@ -147,6 +148,39 @@ def _automaton(terms: tuple[str, ...]) -> Automaton:
     return Automaton(list(terms))
 
 
+@lru_cache(maxsize=1)
+def _blanks() -> np.ndarray:
+    """For every code point, whether it is white space."""
+    return np.fromiter((chr(i).isspace() for i in range(0x110000)), bool, 0x110000)
+
+
+def _quoted(letters: Letters, hit: np.ndarray) -> np.ndarray:
+    """Whether the words at ``hit`` stand in a quotation that opens and closes close by.
+
+    A mark between two letters is an apostrophe. Others open a quotation before a
+    word and close it after one; where blanks or signs on both sides leave that
+    open, a mark's own shape tells, and one without a direction can do both.
+    """
+    points, out = letters.points, np.zeros(len(hit), bool)
+    for kind in QUOTES:
+        at = np.flatnonzero(np.isin(points, [ord(c) for c in kind]))
+        before, after = np.where(at > 0, points[at - 1], ord("\n")), points[at + 1]
+        letter = _characters()[1]
+        at, before, after = (x[~(letter[before] & letter[after])] for x in (at, before, after))
+        if not len(at):
+            continue
+        opens, closes = ~letter[before] & ~_blanks()[after], ~letter[after] & ~_blanks()[before]
+        unclear = opens == closes
+        opens = np.where(unclear, ~np.isin(points[at], [ord(c) for c in "”’»›"]), opens)
+        closes = np.where(unclear, ~np.isin(points[at], [ord(c) for c in "“„‟‘‚‛«‹"]), closes)
+        text, word = np.searchsorted(letters.ends, at, "right"), np.searchsorted(letters.start, at)
+        following = np.searchsorted(at, letters.start[hit])
+        a, b = np.maximum(following - 1, 0), np.minimum(following, len(at) - 1)
+        begun = (following > 0) & opens[a] & (text[a] == letters.text[hit]) & (hit - word[a] <= CONTEXT)
+        out |= begun & (following < len(at)) & closes[b] & (text[b] == letters.text[hit]) & (word[b] - 1 - hit <= CONTEXT)
+    return out
+
+
 def _hits(model: Model, texts: list[str | None]) -> np.ndarray:
     """Of each text: strength of exact, misspelt and quoted hits, the strongest, the densest context, and the share of hits."""
     automaton = _automaton(tuple(model.terms))
@@ -156,11 +190,9 @@ def _hits(model: Model, texts: list[str | None]) -> np.ndarray:
     hit = np.flatnonzero(term >= 0)
     if len(hit):
         text, strength = letters.text[hit], np.array(model.strength)[term[hit]]
-        marks = np.append(0, np.cumsum(np.isin(letters.points, [ord(c) for c in QUOTES])))
         low = np.maximum(hit - CONTEXT, np.searchsorted(letters.text, text))
         high = np.minimum(hit + CONTEXT, np.searchsorted(letters.text, text, "right") - 1)
-        # quoted: an opening mark stands before the term and a closing one after it, both close by
-        quoted = (marks[letters.start[hit]] > marks[letters.start[low]]) & (marks[letters.end[high]] > marks[letters.end[hit]])
+        quoted = _quoted(letters, hit)
         sums = np.append(0, np.cumsum(np.bincount(hit, strength, len(term))))
         for i, mask in enumerate((~fuzzy[hit] & ~quoted, fuzzy[hit] & ~quoted, quoted)):
             out[:, i] = np.log1p(np.bincount(text[mask], strength[mask], len(texts)))

@@ -213,6 +213,16 @@ def test_toxicity_learns_terms_and_forgives_misspelling(spark, nothing):
     assert toxicity.score(nothing, model).count() == 0
 
 
+def test_contractions_are_no_quotation(spark):
+    """Made-up abuse: apostrophes, a plural's too, and a quotation that ended before leave the term as it is."""
+    rows = labelled(spark)
+    model = toxicity.fit(rows, rows.select("doc_id", F.col("bad").cast("int").alias("toxic")))
+    abuse = ["you're a blockhead, don't come", "you’re a blockhead, don’t come", "the dogs' blockhead isn't", '"hello" you blockhead "bye"']
+    quotes = ['they said "you blockhead"', "‘you’re a blockhead’ was the word", "« blockhead » is a word", "„blockhead“ is a word"]
+    found = toxicity.score(spark.createDataFrame(list(enumerate(abuse + quotes)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert min(r.score for r in found[:4]) > 0.5 > max(r.score for r in found[4:])
+
+
 def test_quality_borrows_from_the_site(spark, docs, nothing):
     weights = quality.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
     rows = quality.assess(docs, weights, F.col("source"), F.col("lang")).collect()
