@@ -28,6 +28,7 @@ TERMS = 300  # entries of the lexicon at most
 FUZZY_LENGTH = 5  # from this length on, one edit after the first letter is forgiven
 CONTEXT = 8  # words on either side of a hit
 QUOTES = ("\"“”„‟", "'‘’‚‛`", "«»", "‹›")  # marks of one kind open and close a quotation together
+MASKS = "0123456789*@$!|#%&+_.-"  # one of these between two letters can hide a letter or split a word
 _FEATURES = 6
 
 
@@ -137,6 +138,24 @@ class Automaton:
         return self.term[state], self.fuzzy[state]
 
 
+def matches(automaton: Automaton, letters: Letters) -> tuple[np.ndarray, np.ndarray]:
+    """As ``Automaton.run``, and a masked word such as ``w*rd`` is found at its first run of letters.
+
+    The mask is the one edit that a term allows, so each mask is tried with the
+    runs beside it only. Runs that are terms themselves stay what they are. A
+    masked term counts as spelt right: unlike a near miss, it is hardly ever
+    another word.
+    """
+    term, fuzzy = automaton.run(letters)
+    gap = letters.end[:-1]
+    first = np.flatnonzero((gap + 1 == letters.start[1:]) & np.isin(letters.points[gap], [ord(c) for c in MASKS]))
+    first = first[(term[first] < 0) & (term[first + 1] < 0)]
+    masked, _ = automaton.run(letters._replace(start=letters.start[first], end=letters.end[first + 1]))
+    first, masked = first[masked >= 0], masked[masked >= 0]
+    term[first] = masked
+    return term, fuzzy
+
+
 class Model(NamedTuple):
     terms: list[str]
     strength: list[float]  # of each term: how much likelier it makes the label
@@ -185,7 +204,7 @@ def _hits(model: Model, texts: list[str | None]) -> np.ndarray:
     """Of each text: strength of exact, misspelt and quoted hits, the strongest, the densest context, and the share of hits."""
     automaton = _automaton(tuple(model.terms))
     letters = letter_runs(texts)
-    term, fuzzy = automaton.run(letters)
+    term, fuzzy = matches(automaton, letters)
     out = np.zeros((len(texts), _FEATURES))
     hit = np.flatnonzero(term >= 0)
     if len(hit):

@@ -223,6 +223,15 @@ def test_contractions_are_no_quotation(spark):
     assert min(r.score for r in found[:4]) > 0.5 > max(r.score for r in found[4:])
 
 
+def test_masked_letters_hide_no_term(spark):
+    """Made-up abuse with a digit or sign for one letter, or between two."""
+    rows = labelled(spark)
+    model = toxicity.fit(rows, rows.select("doc_id", F.col("bad").cast("int").alias("toxic")))
+    texts = ["you blockhead nitwit", "you bl0ckhead nitw*t", "you block-head n1twit", "you_bl@ckhead_nitw!t", "you river stone", "y0u r*ver st.one"]
+    found = [r.score for r in toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
+    assert min(found[:4]) > 0.5 > max(found[4:])
+
+
 def test_quality_borrows_from_the_site(spark, docs, nothing):
     weights = quality.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
     rows = quality.assess(docs, weights, F.col("source"), F.col("lang")).collect()
