@@ -1,10 +1,10 @@
 """Find and sanitise personal data, and the words that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers. A word can reveal
-such an entity too: when nearly all documents that have the word also have the
-entity, reading the word tells almost as much as reading the entity itself. The
-corpus's co-occurrences measure that; words beyond a threshold are sanitised as
-well. All of it is built-in functions.
+such an entity too: when most documents that have the word also have the entity,
+wherever in the text, whoever reads the word can guess the entity. That share of
+the word's documents doesn't depend on the corpus's size; words that reach a
+fixed limit are sanitised as well. All of it is built-in functions.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ PATTERNS = {
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-CONTEXT = 120  # characters on either side of an entity in which its company is looked for
-CONTEXTS = 3  # different surroundings in which a word must stand by an entity; copies of one text are one
-DISCLOSURE = 0.9  # share of an entity's information that a word may reveal, at most
+CONTEXT = 120  # characters on either side of an entity that tell copies of one text from different ones
+AROUND = 10  # words on either side of a word that do the same for it
+CONTEXTS = 3  # different surroundings that an entity and a word must have in common documents; copies of one text are one
+DISCLOSURE = 0.5  # share of a word's documents that have the entity, from which on the word reveals it
 
 _SPAN = "struct<start:int,kind:int,last:int,value:string,near:string>"
 
@@ -74,24 +75,40 @@ def entities(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.array_sort(F.concat(*(_found(kind) for kind in PATTERNS))).alias("spans"))
 
 
+def _words(text: str) -> Column:
+    """The words of a text in lower case, without those inside e-mail addresses."""
+    bare = F.when(F.col(text).contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(F.col(text))
+    return F.regexp_extract_all(F.lower(bare), F.lit(r"\p{L}{3,}+"), F.lit(0))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``term``s that reveal an entity: the information that they have in common, as a share of the entity's own.
+    """``term``s of which at least the share ``DISCLOSURE`` of all documents have the same entity.
 
-    Only words that stand near the same entity in several different surroundings
-    are looked up in the corpus.
+    Only documents with an entity in several surroundings are searched for such
+    words, and only words that mostly stand in these documents are paired with
+    their entities: no other word can reach the share with a single entity.
     """
-    near = found.select("doc_id", F.explode("spans").alias("s")).select(
-        "doc_id", F.xxhash64("s.kind", "s.value").alias("entity"), F.xxhash64("s.near").alias("context"),
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("s.near"), F.lit(r"\p{L}{3,}+"), F.lit(0)))).alias("term"))
-    together = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
-    together = written(together.where(F.col("contexts") >= CONTEXTS), "privacy")
-    having = found.select("doc_id", F.explode("spans").alias("s")).select("doc_id", F.xxhash64("s.kind", "s.value").alias("entity"))
-    having = having.groupBy("entity").agg(F.count_distinct("doc_id").alias("of_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))).alias("term"))
-    of_term = words.join(together.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("of_term"))
-    total = F.lit(float(max(docs.count(), 2)))
-    common = F.log(F.col("both") * total / (F.col("of_term") * F.col("of_entity")))
-    return together.join(having, "entity").join(of_term, "term").where(common >= DISCLOSURE * F.log(total / F.col("of_entity"))).select("term").distinct()
+    spots = found.select("doc_id", F.explode("spans").alias("s")).select(
+        "doc_id", F.xxhash64("s.kind", "s.value").alias("entity"), F.xxhash64("s.near").alias("context"), "s.near")
+    recurring = spots.groupBy("entity").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= CONTEXTS).select("entity")
+    spots = written(spots.join(recurring, "entity"), "privacy")
+    having = docs.join(spots.select("doc_id").distinct(), "doc_id")
+    held = having.select(F.explode(F.array_distinct(_words("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("held"))
+    every = docs.select(F.explode(F.array_distinct(_words("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
+    likely = written(held.join(every, "term").where(F.col("held") >= DISCLOSURE * F.col("of_term")).select("term", "of_term"), "privacy")
+
+    def placed(word: Column, i: Column) -> Column:
+        around = F.slice("words", F.greatest(i + 1 - AROUND, F.lit(1)), 2 * AROUND + 1)
+        return F.struct(word.alias("term"), F.xxhash64(around).alias("around"))
+
+    told = having.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode(F.transform("words", placed)).alias("w"))
+    told = told.select("doc_id", "w.*").join(likely, "term").groupBy("doc_id", "term", "of_term").agg(F.min("around").alias("around"), F.lit(1).alias("both"))
+    whole = told.join(spots.select("doc_id", "entity").distinct(), "doc_id").select("entity", "term", "of_term", "around", F.lit(None).cast("long").alias("context"), "both")
+    near = spots.select("entity", "context", F.explode(F.array_distinct(_words("near"))).alias("term")).join(likely, "term").select(
+        "entity", "term", "of_term", F.lit(None).cast("long").alias("around"), "context", F.lit(0).alias("both"))
+    pairs = whole.unionByName(near).groupBy("entity", "term", "of_term").agg(
+        F.count_distinct("around").alias("around"), F.count_distinct("context").alias("contexts"), F.sum("both").alias("both"))
+    return pairs.where((F.greatest("around", "contexts") >= CONTEXTS) & (F.col("both") >= DISCLOSURE * F.col("of_term"))).select("term").distinct()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

@@ -167,6 +167,26 @@ def test_word_that_reveals_an_address_is_found_and_sanitised(spark):
     assert texts[9] == "then [term] left" and "jo@ex.org" not in texts[0] and texts[20] == "note by of on then"
 
 
+def revealing(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.term for r in privacy.revealing_terms(frame, privacy.entities(frame)).collect()}
+
+
+def test_word_far_from_the_address_reveals_it(spark):
+    """Made-up people: the nickname opens a text that the address ends."""
+    common = "note then " * 40
+    texts = [f"{chr(97 + i) * 4} zorro {common} {chr(107 + i) * 4} jo@ex.org" for i in range(6)] + [common] * 60
+    assert revealing(spark, texts) == {"zorro"}
+
+
+def test_size_of_the_corpus_does_not_change_what_reveals(spark):
+    """Made-up people: four fifths of the texts with ``garden`` lack the address, a third of those with ``zorro``."""
+    texts = [f"{chr(97 + i) * 4} garden zorro jo@ex.org {chr(107 + i) * 4} note" for i in range(4)]
+    texts += ["zorro note"] * 2 + ["garden note"] * 16
+    for more in (10, 2000):
+        assert revealing(spark, texts + ["note"] * more) == {"zorro"}
+
+
 def test_source_mix(docs, nothing):
     rows = mixing.mix(docs, F.array("source")).join(docs.select("doc_id", "source", "text"), "doc_id").collect()
     total, by = sum(r["size"] for r in rows), collections.defaultdict(list)
