@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.tables import written
@@ -18,6 +18,8 @@ from encore.llm.tables import written
 PASSES = 3  # over a document, at most
 PATTERNS = 20_000  # different sets of sources at most; they are planned on the driver
 BITS = 12  # of the hash, fixed by each pass over the documents that looks for a pattern's cut
+_RULES = "array<struct<low:long,high:long,largest:long>>"
+FEW = 100_000  # documents that may still fit are picked on the driver from this number down
 
 
 def n_words(text: str = "text") -> Column:
@@ -88,21 +90,19 @@ def cheapest_flow(capacity: dict, members: dict, quota: dict, passes: int = PASS
     return dict(given)
 
 
-def _cuts(rows: DataFrame, extra: dict[str, int]) -> dict[str, tuple[int, int]]:
-    """Per pattern, the hash below which documents fit its extra words, and one more document's hash.
+def _blocked(fitting: DataFrame, state: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:
+    """Per pattern, the hash of the first document that the missing words don't suffice for, and what is missing there.
 
     Each pass adds up the sizes in equal ranges of hashes inside the range that
-    the cut is known to lie in, until it holds about one document. The further
-    document is the one whose size is nearest to what is missing then.
+    this document is known to lie in.
     """
-    spark = rows.sparkSession
-    state = {p: (0, e) for p, e in extra.items()}  # start of the range, words still missing there
-    shift = 60
-    while shift > 60 - 3 * BITS:
+    spark, state, shift = fitting.sparkSession, dict(state), 60
+    while shift:
         shift -= BITS
-        table = spark.createDataFrame([(p, low >> (shift + BITS)) for p, (low, _) in state.items()], "pattern string, range long")
+        whole = shift + BITS == 60
+        table = spark.createDataFrame([(p, 0 if whole else low >> (shift + BITS)) for p, (low, _) in state.items()], "pattern string, range long")
         sums = (
-            rows.join(F.broadcast(table), "pattern").where(F.shiftright("hash", shift + BITS) == F.col("range"))
+            fitting.join(F.broadcast(table), "pattern").where(F.shiftright("hash", shift + BITS) == F.col("range"))
             .groupBy("pattern", F.shiftright("hash", shift).alias("bin")).agg(F.sum("size").alias("size"))
             .groupBy("pattern").agg(F.array_sort(F.collect_list(F.struct("bin", "size"))).alias("bins"))
         )
@@ -115,11 +115,49 @@ def _cuts(rows: DataFrame, extra: dict[str, int]) -> dict[str, tuple[int, int]]:
                 missing -= b["size"]
                 low = (b["bin"] + 1) << shift
             state[r["pattern"]] = (low, missing)
-    table = spark.createDataFrame([(p, *x) for p, x in state.items()], "pattern string, low long, missing long")
-    last = rows.join(F.broadcast(table), "pattern").where("hash >= low and size < 2 * missing").groupBy("pattern").agg(
-        F.min_by("hash", F.struct(F.abs(F.col("size") - F.col("missing")), "hash")).alias("hash"))
+    return state
+
+
+def _once_more(rules: str = "rules") -> Column:
+    return F.exists(rules, lambda r: (F.col("hash") >= r["low"]) & (F.col("hash") < r["high"]) & (F.col("unit") <= r["largest"]))
+
+
+def _cuts(rows: DataFrame, extra: dict[str, int], few: int = FEW) -> dict[str, tuple[list[tuple[int, int, int]], int]]:
+    """Per pattern, which documents make up its extra words, and one more document's hash.
+
+    In the order of hashes, each document is taken that the missing words suffice
+    for; larger ones are passed over. That is told by ranges of hashes and the
+    largest size taken there. The further document is the one whose size is
+    nearest to what is missing at the end.
+    """
+    spark = rows.sparkSession
+    state, rules = {p: (0, e) for p, e in extra.items()}, {p: [] for p in extra}
+    missing = dict(extra)
+    while state:
+        table = spark.createDataFrame([(p, *x) for p, x in state.items()], "pattern string, low long, missing long")
+        fitting = rows.join(F.broadcast(table), "pattern").where("hash >= low and unit <= missing and size > 0").select("pattern", "hash", "size", "unit")
+        left = {r["pattern"]: r["count"] for r in fitting.groupBy("pattern").count().collect()}
+        state = {p: state[p] for p in left}
+        if sum(left.values()) > few:
+            for p, (at, rest) in _blocked(fitting, state).items():
+                rules[p].append((state[p][0], at, state[p][1]))
+                state[p], missing[p] = (at + 1, rest), rest
+            continue
+        for p, at, size in sorted({(r["pattern"], r["hash"], r["unit"]) for r in fitting.collect()}):
+            low, largest = state[p]
+            if size <= missing[p]:
+                missing[p] -= size
+            elif size <= largest:
+                rules[p].append((low, at, largest))
+                state[p] = (at + 1, missing[p])
+        for p, (low, largest) in state.items():
+            rules[p].append((low, 1 << 60, largest))
+        break
+    table = spark.createDataFrame([(p, rules[p], missing[p]) for p in extra], f"pattern string, rules {_RULES}, missing long")
+    last = rows.join(F.broadcast(table), "pattern").where(~_once_more() & (F.col("size") > 0) & (F.col("unit") < 2 * F.col("missing")))
+    last = last.groupBy("pattern").agg(F.min_by("hash", F.struct(F.abs(F.col("unit") - F.col("missing")), "hash")).alias("hash"))
     further = {r["pattern"]: r["hash"] for r in last.collect()}
-    return {p: (low, further.get(p, -1)) for p, (low, _) in state.items()}
+    return {p: (rules[p], further.get(p, -1)) for p in extra}
 
 
 def mix(docs: DataFrame, sources: Column, seed: int = 7) -> DataFrame:
@@ -133,7 +171,8 @@ def mix(docs: DataFrame, sources: Column, seed: int = 7) -> DataFrame:
     spark = docs.sparkSession
     rows = written(docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), n_words().alias("size"), F.to_json(F.struct(sources.alias("s")), {"ignoreNullFields": "false"}).alias("pattern"),
-        sources.alias("sources"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 4).alias("hash")), "mixing")
+        sources.alias("sources"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 4).alias("hash"))
+        .withColumn("unit", F.sum("size").over(Window.partitionBy("pattern", "hash"))), "mixing")  # rows that repeat an id go together
     patterns = rows.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).limit(PATTERNS + 1).collect()
     if len(patterns) > PATTERNS:
         raise ValueError(f"more than {PATTERNS} different sets of sources; name broader sources")
@@ -147,8 +186,8 @@ def mix(docs: DataFrame, sources: Column, seed: int = 7) -> DataFrame:
     given = cheapest_flow(capacity, {p: members[p] for p in capacity}, {s: round(t * scale) for s, t in wanted.items()})
     cuts = _cuts(rows, {p: given.get(p, 0) % size for p, size in capacity.items() if given.get(p, 0) % size})
     plan = spark.createDataFrame(
-        [(p, sizes[m[0]], wanted[m[0]], given.get(p, 0) // max(1, capacity.get(p, 0)), *cuts.get(p, (0, -1))) for p, m in members.items()],
-        "pattern string, source_size long, target double, passes long, cut long, further long")
-    once_more = (F.col("hash") < F.col("cut")) | (F.col("hash") == F.col("further"))
+        [(p, sizes[m[0]], wanted[m[0]], given.get(p, 0) // max(1, capacity.get(p, 0)), *cuts.get(p, ([], -1))) for p, m in members.items()],
+        f"pattern string, source_size long, target double, passes long, rules {_RULES}, further long")
+    once_more = _once_more() | (F.col("hash") == F.col("further"))
     return rows.join(F.broadcast(plan), "pattern").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * (F.col("passes") + once_more.cast("long"))).alias("taken"))

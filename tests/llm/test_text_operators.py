@@ -198,6 +198,16 @@ def test_source_mix(docs, nothing):
     assert mixing.mix(nothing, F.array("source")).count() == 0
 
 
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_long_document_leaves_no_gap(spark, few):
+    """A document longer than all that is missing is passed over, and the later ones fill the gap."""
+    sizes = [10_000] * 3 + [7 + i % 5 for i in range(300)]
+    rows = spark.createDataFrame([("p", (i * 37 % 303) << 50, n, n) for i, n in enumerate(sizes)], "pattern string, hash long, size long, unit long")
+    rules, further = mixing._cuts(rows, {"p": 2000}, few)["p"]
+    taken = [n for _, h, n, _ in rows.collect() if h == further or any(a <= h < b and n <= most for a, b, most in rules)]
+    assert abs(sum(taken) - 2000) <= 4
+
+
 def test_overlapping_sources_share_without_needless_repeats():
     given = mixing.cheapest_flow({"both": 100, "left": 50}, {"both": ["l", "r"], "left": ["l"]}, {"l": 50, "r": 100})
     assert given == {"both": 100, "left": 50}
