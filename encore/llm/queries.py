@@ -11,12 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, lines, privacy, quality, toxicity, warc
+from encore.llm import auditing, bpe, infilling, lines, packing, privacy, quality, toxicity, warc
 from encore.llm.fingerprints import edit_sensitivity
 from encore.llm.jaccard import similar_documents
 from encore.llm.mixing import mix
 from encore.llm.passages import remove_repeated_passages
-from encore.llm.tables import documents
+from encore.llm.tables import documents, written
 from encore.session import new_work_dir
 
 
@@ -91,3 +91,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = (F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(privacy.PATTERNS))
     return privacy.personal_spans(documents(spark, folder)).select(
         "doc_id", *counts, F.sha2(privacy.listed(F.col("base")), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))
+
+
+def fill_in_the_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged to train on filling in gaps, and digests of the new and the restored text."""
+    return infilling.digests(infilling.rearrange(written(infilling.store(documents(spark, folder)), "frames")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove of every source, step by step in each of their orders."""
+    return auditing.interactions(auditing.cells(documents(spark, folder), labels(spark, folder), "source"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document's tokens stands in the training sequences."""
+    return packing.pack(documents(spark, folder), tokenizer_definition()).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
