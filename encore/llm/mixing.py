@@ -3,23 +3,25 @@
 Documents with the same set of sources are one pattern. Word capacity flows from
 patterns to the quotas of their sources at least cost, where every further pass
 over the same words costs more. Each pattern then repeats its documents as often
-as its flow says; a seeded hash picks those taken once more than the others.
+as its flow says. A seeded hash picks those taken once more than the others: it
+deals documents of like length into cells, whose sums suffice to choose by.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.tables import written
 
 PASSES = 3  # over a document, at most
-PATTERNS = 20_000  # different sets of sources at most; they are planned on the driver
-BITS = 12  # of the hash, fixed by each pass over the documents that looks for a pattern's cut
-_RULES = "array<struct<low:long,high:long,largest:long>>"
-FEW = 100_000  # documents that may still fit are picked on the driver from this number down
+PATTERNS = 20_000  # different sets of several sources at most; they are planned on the driver
+CELLS = 1024  # for the documents of one pattern whose numbers of words have equally many binary digits
 
 
 def n_words(text: str = "text") -> Column:
@@ -90,92 +92,50 @@ def cheapest_flow(capacity: dict, members: dict, quota: dict, passes: int = PASS
     return dict(given)
 
 
-def _blocked(fitting: DataFrame, state: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:
-    """Per pattern, the hash of the first document that the missing words don't suffice for, and what is missing there.
+def chosen_cells(cells: list[tuple[int, int]], extra: int) -> list[int]:
+    """The cells whose words come to about ``extra``, from pairs of a cell and its words in order.
 
-    Each pass adds up the sizes in equal ranges of hashes inside the range that
-    this document is known to lie in.
-    """
-    spark, state, shift = fitting.sparkSession, dict(state), 60
-    while shift:
-        shift -= BITS
-        whole = shift + BITS == 60
-        table = spark.createDataFrame([(p, 0 if whole else low >> (shift + BITS)) for p, (low, _) in state.items()], "pattern string, range long")
-        sums = (
-            fitting.join(F.broadcast(table), "pattern").where(F.shiftright("hash", shift + BITS) == F.col("range"))
-            .groupBy("pattern", F.shiftright("hash", shift).alias("bin")).agg(F.sum("size").alias("size"))
-            .groupBy("pattern").agg(F.array_sort(F.collect_list(F.struct("bin", "size"))).alias("bins"))
-        )
-        for r in sums.toLocalIterator():
-            low, missing = state[r["pattern"]]
-            for b in r["bins"]:
-                low = b["bin"] << shift
-                if b["size"] > missing:
-                    break
-                missing -= b["size"]
-                low = (b["bin"] + 1) << shift
-            state[r["pattern"]] = (low, missing)
-    return state
-
-
-def _once_more(rules: str = "rules") -> Column:
-    return F.exists(rules, lambda r: (F.col("hash") >= r["low"]) & (F.col("hash") < r["high"]) & (F.col("unit") <= r["largest"]))
-
-
-def _cuts(rows: DataFrame, extra: dict[str, int], few: int = FEW) -> dict[str, tuple[list[tuple[int, int, int]], int]]:
-    """Per pattern, which documents make up its extra words, and one more document's hash.
-
-    In the order of hashes, each document is taken that the missing words suffice
-    for; larger ones are passed over. That is told by ranges of hashes and the
-    largest size taken there. The further document is the one whose size is
-    nearest to what is missing at the end.
+    Lengths come in turn, the longest first. Each gives the same share of its words;
+    what its cells can't meet is asked of the next shorter ones. At the end one
+    more cell may come nearer to ``extra`` than none.
     """
+    share, missing, taken, left = extra / sum(size for _, size in cells), 0.0, [], []
+    for _, alike in groupby(cells, lambda c: c[0] // CELLS):
+        alike = list(alike)
+        missing += share * sum(size for _, size in alike)
+        for cell, size in alike:
+            if size <= missing:
+                taken.append(cell)
+                missing -= size
+            else:
+                left.append((abs(size - missing), cell, size))
+    nearest = min(((abs(size - missing), cell) for _, cell, size in left), default=(missing, None))
+    return taken + [nearest[1]] if nearest[0] < missing else taken
+
+
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for r in batch.to_pylist():
+            cells = chosen_cells([(c["cell"], c["size"]) for c in r["cells"]], r["extra"])
+            yield pa.RecordBatch.from_arrays([pa.array([r["pattern"]] * len(cells), pa.string()), pa.array(cells, pa.int64())], ["pattern", "cell"])
+
+
+def _celled(docs: DataFrame, sources: Column, seed: int, *kept: str | Column) -> DataFrame:
+    """``kept`` columns beside the ``size``, ``pattern`` of sources and ``cell`` of each document."""
+    rows = docs.select(*kept, n_words().alias("size"), sources.alias("sources"), F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(CELLS)).alias("nth"))
+    digits = F.length(F.bin("size"))  # documents with more of them come first
+    return rows.withColumn("cell", (64 - digits) * CELLS + F.col("nth")).withColumn(
+        "pattern", F.to_json(F.struct(F.col("sources").alias("s")), {"ignoreNullFields": "false"})).drop("nth")
+
+
+def _taken(rows: DataFrame, narrow: DataFrame) -> DataFrame:
+    """``rows`` of ``_celled`` with their ``source_size``, ``target`` and ``copies``, planned from the same rows, ``narrow`` ones."""
     spark = rows.sparkSession
-    state, rules = {p: (0, e) for p, e in extra.items()}, {p: [] for p in extra}
-    missing = dict(extra)
-    while state:
-        table = spark.createDataFrame([(p, *x) for p, x in state.items()], "pattern string, low long, missing long")
-        fitting = rows.join(F.broadcast(table), "pattern").where("hash >= low and unit <= missing and size > 0").select("pattern", "hash", "size", "unit")
-        left = {r["pattern"]: r["count"] for r in fitting.groupBy("pattern").count().collect()}
-        state = {p: state[p] for p in left}
-        if sum(left.values()) > few:
-            for p, (at, rest) in _blocked(fitting, state).items():
-                rules[p].append((state[p][0], at, state[p][1]))
-                state[p], missing[p] = (at + 1, rest), rest
-            continue
-        for p, at, size in sorted({(r["pattern"], r["hash"], r["unit"]) for r in fitting.collect()}):
-            low, largest = state[p]
-            if size <= missing[p]:
-                missing[p] -= size
-            elif size <= largest:
-                rules[p].append((low, at, largest))
-                state[p] = (at + 1, missing[p])
-        for p, (low, largest) in state.items():
-            rules[p].append((low, 1 << 60, largest))
-        break
-    table = spark.createDataFrame([(p, rules[p], missing[p]) for p in extra], f"pattern string, rules {_RULES}, missing long")
-    last = rows.join(F.broadcast(table), "pattern").where(~_once_more() & (F.col("size") > 0) & (F.col("unit") < 2 * F.col("missing")))
-    last = last.groupBy("pattern").agg(F.min_by("hash", F.struct(F.abs(F.col("unit") - F.col("missing")), "hash")).alias("hash"))
-    further = {r["pattern"]: r["hash"] for r in last.collect()}
-    return {p: (rules[p], further.get(p, -1)) for p in extra}
-
-
-def mix(docs: DataFrame, sources: Column, seed: int = 7) -> DataFrame:
-    """Per document its ``size`` in words, its first source's ``source_size`` and ``target``, and the ``taken`` words.
-
-    ``sources`` is an array with the names of a document's sources; null is a
-    source of its own, the last. ``taken`` is a multiple of ``size``, three times
-    at most. Null and empty texts have no words and none are taken. Rows that
-    repeat an id are taken alike. Rows without an id are left out.
-    """
-    spark = docs.sparkSession
-    rows = written(docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), n_words().alias("size"), F.to_json(F.struct(sources.alias("s")), {"ignoreNullFields": "false"}).alias("pattern"),
-        sources.alias("sources"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 4).alias("hash"))
-        .withColumn("unit", F.sum("size").over(Window.partitionBy("pattern", "hash"))), "mixing")  # rows that repeat an id go together
-    patterns = rows.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).limit(PATTERNS + 1).collect()
-    if len(patterns) > PATTERNS:
+    sums = written(narrow.groupBy("pattern", "cell").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "mixing")
+    patterns = sums.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size"))
+    if patterns.where(F.size(F.array_distinct("sources")) > 1).limit(PATTERNS + 1).count() > PATTERNS:
         raise ValueError(f"more than {PATTERNS} different sets of sources; name broader sources")
+    patterns = patterns.collect()
     members = {r["pattern"]: list(dict.fromkeys(r["sources"] or [None])) for r in patterns}
     capacity, sizes = {r["pattern"]: r["size"] for r in patterns if r["size"]}, defaultdict(int)
     for r in patterns:
@@ -184,10 +144,29 @@ def mix(docs: DataFrame, sources: Column, seed: int = 7) -> DataFrame:
     wanted = targets(sizes)
     scale = sum(capacity.values()) / max(1, sum(sizes.values()))  # words of several sources are there only once
     given = cheapest_flow(capacity, {p: members[p] for p in capacity}, {s: round(t * scale) for s, t in wanted.items()})
-    cuts = _cuts(rows, {p: given.get(p, 0) % size for p, size in capacity.items() if given.get(p, 0) % size})
     plan = spark.createDataFrame(
-        [(p, sizes[m[0]], wanted[m[0]], given.get(p, 0) // max(1, capacity.get(p, 0)), *cuts.get(p, ([], -1))) for p, m in members.items()],
-        f"pattern string, source_size long, target double, passes long, rules {_RULES}, further long")
-    once_more = _once_more() | (F.col("hash") == F.col("further"))
-    return rows.join(F.broadcast(plan), "pattern").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * (F.col("passes") + once_more.cast("long"))).alias("taken"))
+        [(p, sizes[m[0]], wanted[m[0]], *divmod(given.get(p, 0), capacity.get(p, 1))) for p, m in members.items()],
+        "pattern string, source_size long, target double, passes long, extra long")
+    cells = sums.where("size > 0").groupBy("pattern").agg(F.array_sort(F.collect_list(F.struct("cell", "size"))).alias("cells"))
+    further = written(cells.join(plan.where("extra > 0").select("pattern", "extra"), "pattern").mapInArrow(_choose, "pattern string, cell long"), "mixing")
+    return rows.join(plan, "pattern").join(further.withColumn("more", F.lit(1)), ["pattern", "cell"], "left").withColumn(
+        "copies", F.when(F.col("size") > 0, F.col("passes") + F.coalesce("more", F.lit(0))).otherwise(0))
+
+
+def mix(docs: DataFrame, sources: Column, seed: int = 7) -> DataFrame:
+    """Per document its ``size`` in words, its first source's ``source_size`` and ``target``, and the ``taken`` words.
+
+    ``sources`` is an array with the names of a document's sources; null is a
+    source of its own, the last. ``taken`` is a multiple of ``size``, three times
+    at most. Null and empty texts have no words and none are taken. Rows that
+    repeat an id are documents of their own. Rows without an id are left out.
+    """
+    rows = written(_celled(docs.where("doc_id is not null"), sources, seed, F.col("doc_id").cast("long").alias("doc_id")), "mixing")
+    return _taken(rows, rows).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mixed(docs: DataFrame, sources: Column, seed: int = 7) -> DataFrame:
+    """The rows of ``docs``, with all their columns, as often as ``mix`` takes them; rows without an id too."""
+    rows = _celled(docs, sources, seed, F.struct("*").alias("row"))
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
+    return _taken(rows, rows).select("row", copies).select("row.*")

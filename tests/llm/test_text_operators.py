@@ -188,24 +188,30 @@ def test_size_of_the_corpus_does_not_change_what_reveals(spark):
 
 
 def test_source_mix(docs, nothing):
-    rows = mixing.mix(docs, F.array("source")).join(docs.select("doc_id", "source", "text"), "doc_id").collect()
-    total, by = sum(r["size"] for r in rows), collections.defaultdict(list)
+    sources = {d: (source, len(cut(t))) for d, t, _, source, *_ in corpus()}
+    rows, by = mixing.mix(docs, F.array("source")).collect(), collections.defaultdict(list)
+    assert {r["doc_id"]: r["size"] for r in rows} == {d: n for d, (_, n) in sources.items()}
     for r in rows:
-        assert r["size"] == len(cut(r.text)) and r.taken <= 3 * r["size"]
-        by[r.source].append(r)
-    assert sum(v[0].target for v in by.values()) == pytest.approx(total)
-    assert all(abs(sum(r.taken for r in v) - v[0].target) < 100 for v in by.values())
-    assert mixing.mix(nothing, F.array("source")).count() == 0
-
-
-@pytest.mark.parametrize("few", [0, 100_000])
-def test_long_document_leaves_no_gap(spark, few):
-    """A document longer than all that is missing is passed over, and the later ones fill the gap."""
+        assert r["taken"] <= 3 * r["size"]
+        by[sources[r["doc_id"]][0]].append(r)
+    sizes = {s: sum(r["size"] for r in v) for s, v in by.items()}
+    unit = sum(sizes.values()) / 7  # four sources weigh 1, 2, 3 and 1, and none is too small for its share
+    for (source, own), weight in zip(sorted(by.items(), key=lambda x: (x[0] is None, x[0])), (1, 2, 3, 1), strict=True):
+        assert {(r["source_size"], round(r["target"], 3)) for r in own} == {(sizes[source], round(weight * unit, 3))}
+        assert abs(sum(r["taken"] for r in own) - weight * unit) < 30
+    again = {r["doc_id"]: r["taken"] for r in mixing.mix(docs.repartition(5), F.array("source")).collect()}
+    assert again == {r["doc_id"]: r["taken"] for r in rows}
+    copies = collections.Counter(r["doc_id"] for r in mixing.mixed(docs.where("doc_id is not null"), F.array("source")).collect())
+    assert copies == {r["doc_id"]: r["taken"] // r["size"] for r in rows if r["taken"]}
+    assert mixing.mix(nothing, F.array("source")).count() == 0 == mixing.mixed(nothing, F.array("source")).count()
+
+
+def test_long_document_leaves_no_gap():
+    """A cell longer than all that is missing is passed over, and shorter ones fill the gap."""
     sizes = [10_000] * 3 + [7 + i % 5 for i in range(300)]
-    rows = spark.createDataFrame([("p", (i * 37 % 303) << 50, n, n) for i, n in enumerate(sizes)], "pattern string, hash long, size long, unit long")
-    rules, further = mixing._cuts(rows, {"p": 2000}, few)["p"]
-    taken = [n for _, h, n, _ in rows.collect() if h == further or any(a <= h < b and n <= most for a, b, most in rules)]
-    assert abs(sum(taken) - 2000) <= 4
+    cells = sorted(((64 - n.bit_length()) * mixing.CELLS + i * 37 % 303, n) for i, n in enumerate(sizes))
+    taken = set(mixing.chosen_cells(cells, 2000))
+    assert abs(sum(n for cell, n in cells if cell in taken) - 2000) <= 4
 
 
 def test_overlapping_sources_share_without_needless_repeats():
