@@ -3,8 +3,8 @@
 Each stage takes the session, the documents that its predecessor left and the
 data folder, and returns what goes on; all but the last keep the documents'
 columns. ``run`` writes every stage's result to the shared folder before the next
-one starts. Stages join on ``doc_id`` (except the first), so rows without an id
-end there; rows that repeat an id stay or go together.
+one starts. Stages that join decisions to documents number the rows themselves, so
+rows without an id or with one that others have are documents like all others.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from encore.llm import bpe, privacy, toxicity
 from encore.llm.jaccard import similar_documents
-from encore.llm.mixing import mix
+from encore.llm.mixing import mixed
 from encore.llm.queries import labels, tokenizer_definition
 from encore.llm.tables import documents, written
 
 
-def _with(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Each document's columns as ``row``, beside what was decided about it; names can't clash."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")).join(decisions, "doc_id", how)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document's columns as ``row``, beside a ``number`` of its own; names can't clash."""
+    return written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "pipeline")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("number").alias("doc_id"), "row.text")
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,24 +34,26 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    alike = similar_documents(docs)
-    return _with(docs, alike.where("doc_id = component_id").select("doc_id"), "left_semi").select("row.*")
+    """Keep the document with the least id of each group of near copies; one without an id only if none has one."""
+    rows = _numbered(docs)
+    groups = similar_documents(_texts(rows)).select(F.col("doc_id").alias("number"), "component_id")
+    first = F.min(F.struct(F.isnull("row.doc_id").alias("unnamed"), "row.doc_id", "number"))
+    kept = rows.select("number", F.struct("row.doc_id").alias("row")).join(groups, "number").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data, and words that give it away, by their kind."""
-    found = privacy.personal_spans(docs).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
-    told = _with(docs, found, "left")
+    rows = _numbered(docs)
+    found = privacy.personal_spans(_texts(rows)).where(F.size("spans") > 0).select(F.col("doc_id").alias("number"), "spans")
     text = privacy.sanitised(F.col("row.text"), F.col("spans"))
     changed = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    return told.select(F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
+    return rows.join(found, "number", "left").select(F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring sources to their target weights: a document comes as often as the mix takes it."""
-    copies = mix(docs, F.array("source")).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies")).distinct()
-    return _with(docs, copies).select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
+    return mixed(docs, F.array("source"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
