@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 date-time with seconds, optional fraction, and Z or a numeric offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
+# An ISO-8601 date-time with optional seconds and fraction, and Z or a numeric offset.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def parse_played_at(text: Column) -> Column:
     """ISO text to a UTC instant truncated to milliseconds; null when it does not parse."""
-    parsed = F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, r"^(.{10}T\d{2}:\d{2})(?=[Z+-])", "$1:00")
+    parsed = F.when(text.rlike(ISO_INSTANT), with_seconds.try_cast("timestamp"))
     return F.date_trunc("millisecond", parsed)
 
 

@@ -19,34 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.functions import is_nonempty_object, parse_played_at
-
-# Strict RFC 8259 reading: no single quotes, no NaN/Infinity; malformed text is kept aside.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+from encore.functions import JSON_OPTIONS, ends_with_its_value, is_nonempty_object, once, parse_played_at
 
 OK, NO_ITEMS, CORRUPT = "ok", "no_items", "corrupt"
 
-# JSON's four whitespace characters: space, tab, line feed, carriage return.
-JSON_WHITESPACE = " \t\n\r"
-
-
-def is_json_object(text) -> F.Column:
-    """The whole text is one valid JSON object.
-
-    Spark's JSON reader stops after the first complete value, so text after it
-    (``{...} junk``) would pass as valid. Read as a field that another one
-    follows, the text must end where its value does.
-    """
-    inside = F.concat(F.lit('{"page":'), text, F.lit(',"end":1}'))
-    whole = F.from_json(inside, "page string, end int, _corrupt_record string", JSON_OPTIONS)
-    starts = F.startswith(F.ltrim(text, F.lit(JSON_WHITESPACE)), F.lit("{"))
-    return F.coalesce(starts & (whole["end"] == 1) & whole["_corrupt_record"].isNull(), F.lit(False))
-
 
 def _parsed_ok(doc: F.Column) -> F.Column:
     return doc.isNotNull() & doc["_corrupt_record"].isNull()
@@ -58,24 +34,25 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     ``items`` is an array of ``(played_at, track)`` structs, null for an
     element that is not an object.
     """
-    fast = F.from_json("body", schemas.PAGE_JSON, JSON_OPTIONS)
-    parsed = pages.select("page_id", "listener_id", "fetched_at", "body", fast.alias("doc"))
-    whole = is_json_object(F.col("body"))
-    fast_ok = _parsed_ok(F.col("doc")) & whole
+    pages = pages.select("page_id", "listener_id", "fetched_at", "body")
+    parsed = once(pages, "doc", F.from_json("body", schemas.PAGE_JSON, JSON_OPTIONS))
+    parsed = once(parsed, "whole", ends_with_its_value(F.col("body")))
+    fast_ok = _parsed_ok(F.col("doc")) & F.col("whole")
     # Only pages the first reading rejects are read again: with raw items
     # (an element that is not an object), as a bare object (items not an
     # array), or not at all (corrupt text).
-    raw = F.from_json("body", schemas.PAGE_RAW_ITEMS_JSON, JSON_OPTIONS)
-    second = parsed.withColumn("raw", F.when(~fast_ok, raw))
-    raw_ok = _parsed_ok(F.col("raw")) & whole
+    unread = F.col("whole") & ~_parsed_ok(F.col("doc"))
+    second = once(parsed, "raw", F.when(unread, F.from_json("body", schemas.PAGE_RAW_ITEMS_JSON, JSON_OPTIONS)))
+    raw_ok = _parsed_ok(F.col("raw"))
+    bare = F.from_json("body", "error string, _corrupt_record string", JSON_OPTIONS)
     status = (
-        F.when(fast_ok & F.col("doc.items").isNotNull(), F.lit(OK))
-        .when(fast_ok, F.lit(NO_ITEMS))
-        .when(raw_ok & F.col("raw.items").isNotNull(), F.lit(OK))
-        .when(raw_ok, F.lit(NO_ITEMS))
-        .when(whole & F.json_object_keys("body").isNotNull(), F.lit(NO_ITEMS))
+        F.when(~F.col("whole"), F.lit(CORRUPT))
+        .when(fast_ok, F.when(F.col("doc.items").isNotNull(), F.lit(OK)).otherwise(F.lit(NO_ITEMS)))
+        .when(raw_ok, F.when(F.col("raw.items").isNotNull(), F.lit(OK)).otherwise(F.lit(NO_ITEMS)))
+        .when(_parsed_ok(bare), F.lit(NO_ITEMS))
         .otherwise(F.lit(CORRUPT))
     )
+    second = once(second, "status", status)
     one_by_one = F.transform(F.col("raw.items"), lambda x: F.from_json(x, schemas.ITEM_JSON))
     # Raw texts lose the quotes of a string element, so a string holding object
     # text would read as an object; each element's JSON kind is taken from a
@@ -90,15 +67,9 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     no_text = F.zip_with(items, track_kinds, lambda x, kind: F.when(kind == "STRING", x.withField("track", F.lit(None).cast("string"))).otherwise(x))
     has_text = F.col("body").rlike(r'"track"\s*:\s*"') & track_kinds.isNotNull()
     items = F.when(has_text, no_text).otherwise(items)
-    return second.select(
-        "page_id",
-        "listener_id",
-        "fetched_at",
-        "body",
-        status.alias("status"),
-        F.when(status == OK, F.size(items)).otherwise(F.lit(0)).cast("int").alias("n_items"),
-        F.when(status == OK, items).alias("items"),
-    )
+    read = once(second, "items", F.when(F.col("status") == OK, items))
+    n_items = F.coalesce(F.size("items"), F.lit(0)).cast("int")
+    return read.select("page_id", "listener_id", "fetched_at", "body", "status", F.greatest(n_items, F.lit(0)).alias("n_items"), "items")
 
 
 def read_play_pages(pages: DataFrame) -> DataFrame:
@@ -132,15 +103,14 @@ def page_items(pages: DataFrame) -> DataFrame:
     exploded = ok.select(
         "page_id", "listener_id", "fetched_at", F.posexplode("items").alias("item_pos", "item")
     )
-    item = F.col("item")
-    return exploded.select(
+    return once(exploded, "has_track", is_nonempty_object(F.col("item.track"))).select(
         "page_id",
         F.col("item_pos").cast("int").alias("item_pos"),
         "listener_id",
         "fetched_at",
-        item["played_at"].alias("played_at"),
-        item["track"].alias("track_json"),
-        is_nonempty_object(item["track"]).alias("has_track"),
+        F.col("item.played_at").alias("played_at"),
+        F.col("item.track").alias("track_json"),
+        "has_track",
     )
 
 
@@ -179,8 +149,9 @@ def flatten_plays(
     earliest copy of a play. ``dedupe=False`` skips removing copies of a
     landed file, for a stream whose files are landed once each.
     """
-    items = page_items(pages).where("has_track")
-    track = F.from_json("track_json", schemas.TRACK_JSON)
+    items = once(page_items(pages).where("has_track"), "track", F.from_json("track_json", schemas.TRACK_JSON))
+    items = once(items, "played_ts", parse_played_at(F.col("played_at")))
+    track = F.col("track")
     cols = [
         "page_id",
         "item_pos",
@@ -190,7 +161,7 @@ def flatten_plays(
         track["name"].alias("track_name"),
         first_artist_name(F.col("track_json"), track["artists"]).alias("artist_name"),
         track["duration_ms"].alias("duration_ms"),
-        parse_played_at(F.col("played_at")).alias("played_ts"),
+        "played_ts",
     ]
     if with_fetch:
         cols.append("fetched_at")
@@ -211,9 +182,9 @@ def page_rows(pages: DataFrame, default_listener_id: int = 0) -> DataFrame:
         "page_id", "listener_id", "fetched_at", "status", "n_items",
         F.posexplode_outer("items").alias("item_pos", "item"),
     )
-    track_json = F.col("item")["track"]
-    track = F.from_json(track_json, schemas.TRACK_JSON)
-    played_at = F.col("item")["played_at"]
+    track_json, played_at, track = F.col("item.track"), F.col("item.played_at"), F.col("parsed")
+    exploded = once(exploded, "parsed", F.from_json(track_json, schemas.TRACK_JSON))
+    exploded = once(exploded, "played_ts", parse_played_at(played_at))
     rows = exploded.select(
         "page_id",
         F.col("item_pos").cast("int").alias("item_pos"),
@@ -223,7 +194,7 @@ def page_rows(pages: DataFrame, default_listener_id: int = 0) -> DataFrame:
         track["name"].alias("track_name"),
         first_artist_name(track_json, track["artists"]).alias("artist_name"),
         track["duration_ms"].alias("duration_ms"),
-        parse_played_at(played_at).alias("played_ts"),
+        "played_ts",
         "fetched_at",
         "status",
         "n_items",

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.functions import has_key
-from encore.operators.pages import JSON_OPTIONS, is_json_object
+from encore.functions import JSON_OPTIONS, ends_with_its_value, has_key, once
 
 # Reasons a successful lookup gives no row, in the order they are tested.
 SKIP_REASONS = ["not_json", "no_name", "no_album", "no_artists", "bad_first_artist"]
@@ -34,14 +33,14 @@ def _is(kind: str, path: str) -> Column:
 
 def examine_documents(documents: DataFrame) -> DataFrame:
     """Each landed lookup with its parsed fields and ``skip_reason`` (null when usable); copies are not removed."""
-    doc = F.from_json("body", schemas.DOCUMENT_JSON, JSON_OPTIONS)
-    parsed = documents.select(
-        "lookup_id", "track_id", "fetched_at", "http_status", "body", doc.alias("doc")
-    )
+    documents = documents.select("lookup_id", "track_id", "fetched_at", "http_status", "body")
+    parsed = once(documents, "doc", F.from_json("body", schemas.DOCUMENT_JSON, JSON_OPTIONS))
     first = F.get_json_object(F.col("doc.artists"), "$[0]")
-    parsed = parsed.withColumn("first_artist", first)
+    parsed = once(parsed, "first_artist", first)
+    bare = F.from_json("body", "error string, _corrupt_record string", JSON_OPTIONS)
+    valid = ends_with_its_value(F.col("body")) & bare.isNotNull() & bare["_corrupt_record"].isNull()
     reason = (
-        F.when(F.json_object_keys("body").isNull() | ~is_json_object(F.col("body")), F.lit("not_json"))
+        F.when(F.col("body").isNull() | ~valid, F.lit("not_json"))
         .when(~has_key(F.col("body"), "name"), F.lit("no_name"))
         .when(~(has_key(F.col("doc.album"), "name") & _is("OBJECT", "$.album")), F.lit("no_album"))
         .when((F.coalesce(F.json_array_length("doc.artists"), F.lit(0)) == 0) | ~_is("ARRAY", "$.artists"), F.lit("no_artists"))
@@ -53,13 +52,13 @@ def examine_documents(documents: DataFrame) -> DataFrame:
     artist = F.from_json("first_artist", schemas.ARTIST_JSON)
     album = F.from_json("doc.album", "name string")
     popularity = F.when(has_key(F.col("body"), "popularity"), F.col("doc.popularity")).otherwise(F.lit(0))
-    return parsed.select(
+    return once(parsed, "skip_reason", reason).select(
         "lookup_id",
         "track_id",
         "fetched_at",
         "http_status",
         "body",
-        reason.alias("skip_reason"),
+        "skip_reason",
         F.col("doc.name").alias("track_name"),
         artist["name"].alias("artist_name"),
         artist["id"].alias("artist_id"),

@@ -24,7 +24,6 @@ RULES = [
     "duration_not_positive",
 ]
 PATTERN = re.compile(r"^\d{4}-\d{2}-\d{2}T.*Z$")
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$")
 UTC = dt.timezone.utc
 
 
@@ -61,12 +60,12 @@ def naive(ts):
 
 
 def parse_played_at(text):
-    if text is None or not ISO.match(text):
-        return None
     try:
-        value = dt.datetime.fromisoformat(text)
+        value = dt.datetime.fromisoformat(text or "")
     except ValueError:
         return None
+    if "T" not in text or value.tzinfo is None:
+        return None
     value = value.astimezone(UTC).replace(tzinfo=None)
     return value.replace(microsecond=value.microsecond // 1000 * 1000)
 

@@ -153,6 +153,8 @@ def test_second_stream_with_new_checkpoint_loses_no_plays(spark, sf0001, work):
 @pytest.mark.parametrize("body, status", [
     ("{'error': 1}", "corrupt"), ('{"items": []} {"a":1}', "corrupt"), ('{"items":[]} x}', "corrupt"), ('{"items":[]', "corrupt"),
     ('[{"items": []}]', "corrupt"), ('{"error": {"status": 500}}', "no_items"), (' {"items": []}\n', "ok"),
+    ('{"items": []}, "x": 1', "corrupt"), ('{"items": []},"end":1} junk', "corrupt"), ('{"items": 5}', "no_items"), ("{'items': 5}", "corrupt"),
+    ('{"items": [], "x": "\t"}', "corrupt"), ("{}", "no_items"), ("", "corrupt"), ("null", "corrupt"), (None, "corrupt"),
 ])
 def test_only_one_valid_json_object_is_a_page(spark, body, status):
     row = (1, 2, None, None, body)
