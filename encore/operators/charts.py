@@ -61,9 +61,13 @@ def enrich_plays(facts: DataFrame, tracks: DataFrame) -> DataFrame:
 def named_track_counts(
     plays: DataFrame, tracks: DataFrame, keys: list[str], by: list[str] | None = None
 ) -> DataFrame:
-    """Plays per ``by + track_id``, joined once to the track's ``keys`` names."""
+    """Plays per ``by + track_id``, joined once to the track's ``keys`` names.
+
+    A row is one play, or as many as its column ``plays`` says.
+    """
     by = by or []
-    per_track = plays.groupBy(*by, "track_id").agg(F.count(F.lit(1)).alias("n"))
+    n = F.sum("plays") if "plays" in plays.columns else F.count(F.lit(1))
+    per_track = plays.groupBy(*by, "track_id").agg(n.alias("n"))
     return per_track.join(tracks.select("track_id", *keys), "track_id")
 
 
@@ -211,6 +215,22 @@ def publish_stats(
     )
 
 
+def publish_from_counts(
+    counts: DataFrame, facts: DataFrame, tracks: DataFrame, as_of: str | datetime | None, days: int = 7, k: int = 5
+) -> DataFrame:
+    """The document of ``publish_stats`` from plays counted per day and track.
+
+    Only the window's first day is read play by play, since the window may start
+    within it. Everything else costs days times tracks, however long the history.
+    """
+    instant = as_instant(as_of)
+    first = F.lit((instant - timedelta(days=days)).date())
+    begun = rolling_window(facts, instant, days).where(F.col("play_date") == first).select("track_id", F.lit(1).cast("long").alias("plays"))
+    charted = counts.where(F.col("play_date") > first).select("track_id", "plays").unionByName(begun)
+    totals = counts.select(F.col("total_ms").alias("duration_ms"))
+    return stats_document(totals, charted, tracks, k=k, stamp=last_updated_text(instant))
+
+
 def with_iso_week(facts: DataFrame) -> DataFrame:
     return facts.withColumn("iso_week", iso_week_label(F.col("played_ts")))
 

@@ -12,6 +12,7 @@ Reports are computed as of ``as_of`` (one instant for a whole document);
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,9 @@ from encore.operators import (
     sketches,
     tracks as track_ops,
 )
-from encore.plans import load
+from encore.plans import load, schedule
 from encore.session import new_work_dir, use_utc
-from encore.sources import landing, sinks
+from encore.sources import landing, merging, sinks
 from encore.sources.tables import (
     Warehouse,
     read_documents,
@@ -242,8 +243,8 @@ def incremental_run_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, run = run_load(spark, data_dir)
-    return load.counts_frame(spark, run)
+    warehouse, run = run_load(spark, data_dir)
+    return load.counts_frame(spark, load.with_totals(run, warehouse, read_documents(spark, data_dir)))
 
 
 def capped_incremental_run(spark: SparkSession, data_dir: str, n: int = LATEST_N) -> DataFrame:
@@ -270,6 +271,40 @@ def replay_runs_in_fetch_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.unionByName(appended)
 
 
+def concurrent_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after two loads of the same pages that ran at the same time, as when a retry overlaps a slow run."""
+    use_utc(spark)
+    warehouse = _warehouse(spark, data_dir)
+    pages, documents = read_pages(spark, data_dir), read_documents(spark, data_dir)
+    with ThreadPoolExecutor(2) as both:
+        for done in [both.submit(load.run_load, spark, pages, documents, warehouse) for _ in range(2)]:
+            done.result()
+    return warehouse.facts()
+
+
+def _scheduled(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[Warehouse, DataFrame]:
+    warehouse = _warehouse(spark, data_dir, root)
+    published = schedule.run_schedule(read_pages(spark, data_dir), read_documents(spark, data_dir), warehouse, days=DAYS, k=TOP_K)
+    return warehouse, published
+
+
+def publish_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stats document after each of the twice-daily loads that the landed pages call for."""
+    return _scheduled(spark, data_dir)[1]
+
+
+def daily_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per day and track, as the scheduled loads keep them."""
+    return _scheduled(spark, data_dir)[0].daily_track_counts()
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after the scheduled loads, once the small files that these left are merged."""
+    warehouse, _ = _scheduled(spark, data_dir)
+    merging.remove_replaced(warehouse, merging.merge_runs(warehouse))
+    return warehouse.facts()
+
+
 def refresh_and_publish(
     spark: SparkSession, data_dir: str, as_of: str | datetime | None = REPORT_AS_OF, stats_path: str | None = None
 ) -> DataFrame:

@@ -1,17 +1,17 @@
 """One scheduled load run, as a sequence of Spark jobs over landed tables.
 
-1. The cursor of every listener is taken once, from the warehouse's cursor
+1. Landed pages are flattened and tagged with the contract rules they break.
+   The tagged batch is written to a staging table, which lets a retry after a
+   lost executor read it back instead of recomputing.
+2. The cursor of every listener is taken once, from the warehouse's cursor
    table (the latest stored play per listener, kept with every fact append).
-2. Landed pages are flattened and tagged with the contract rules they break.
-   The tagged batch is written to a staging table: that cuts its lineage
-   before the appends (which change the tables it was derived from) and lets
-   a retry after a lost executor read it back instead of recomputing.
 3. Rejected plays go to the quarantine table, each ``(page_id, item_pos)`` once.
-4. New facts (after the cursor, one per key, unseen keys only) and new tracks
-   (uncached ids with a usable landed document) are staged.
-5. Tracks are appended first, facts last. Each append is one committed run,
-   so a run that dies before or during the fact append leaves the cursor
-   where it was, and running again loads exactly what is missing.
+4. New tracks are the uncached ids with a usable landed document, new facts the
+   plays after the cursor, one per key, unseen keys only.
+5. Tracks are appended first, facts last, and a claim then shows all of them at
+   once. A run that dies before leaves every table and cursor as it was, and
+   running again loads exactly what is missing. If another load was faster,
+   this one starts over from step 2 with the tables it left.
 
 With ``use_cursor=False`` the run ignores the cursor and relies on the key
 anti-join alone, which also loads late plays that arrived behind the cursor.
@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,7 @@ REJECTED_SCHEMA = T.StructType(
     schemas.PLAY_BATCH.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))]
 )
 
+# What a load counts while it writes, and what ``with_totals`` adds.
 COUNT_COLUMNS = [
     "pages",
     "bad_pages",
@@ -87,80 +88,113 @@ def run_load(
     ``ContractViolation`` before any play or track is stored).
     """
     use_utc(spark)
+    staging = f"{warehouse.root}/_staging/{uuid.uuid4().hex}"
+    seen = Observation()
+    rows = stage(tagged_rows(pages, default_listener_id).observe(seen, *_page_counts()), f"{staging}/pages")
+    if gate == "batch":
+        contract.enforce_strict(rows.where("has_track"))
+    run = load_rows(rows, documents, warehouse, use_cursor, cap, append_facts, gate == "pages")
+    run.counts |= seen.get
+    fs.remove(spark, staging)
+    return run
+
+
+def tagged_rows(pages: DataFrame, default_listener_id: int = 0) -> DataFrame:
+    """The pages' items with the rules they break, and a row for each page without items."""
+    return contract.with_reasons(page_ops.page_rows(pages, default_listener_id))
+
+
+def _page_counts() -> list[Column]:
+    first_of_page = F.coalesce("item_pos", F.lit(0)) == 0
+    return [
+        F.count_if(first_of_page).alias("pages"),
+        F.count_if(first_of_page & (F.col("status") != page_ops.OK)).alias("bad_pages"),
+        F.coalesce(F.sum(F.when(first_of_page, F.col("n_items"))), F.lit(0)).cast("long").alias("items"),
+        F.count_if("has_track").alias("plays"),
+        F.count_if(F.col("has_track") & (F.size("reasons") == 0)).alias("valid"),
+        F.count_if(F.col("has_track") & (F.size("reasons") > 0)).alias("rejected"),
+    ]
+
+
+def load_rows(
+    rows: DataFrame,
+    documents: DataFrame,
+    warehouse: Warehouse,
+    use_cursor: bool = True,
+    cap: int | None = None,
+    append_facts: bool = True,
+    whole_pages: bool = False,
+) -> LoadRun:
+    """Load the written rows of ``tagged_rows`` as often as it takes to be first among loads that overlap."""
     warehouse.init()
-    run = LoadRun(run_id=uuid.uuid4().hex, staging=f"{warehouse.root}/_staging/{uuid.uuid4().hex}")
+    tagged = rows.where("has_track").select(*[f.name for f in schemas.PLAY_BATCH.fields], "reasons")
+    while True:
+        load = uuid.uuid4().hex
+        run = LoadRun(run_id=load, staging=f"{warehouse.root}/_staging/{load}")
+        stored = _append(documents, warehouse, run, tagged, use_cursor, cap, append_facts, whole_pages)
+        fs.remove(warehouse.spark, run.staging)
+        if stored:
+            return run
 
-    stored_facts = warehouse.facts()
-    stored_tracks = warehouse.tracks()
-    cursors = stage(warehouse.cursors(), f"{run.staging}/cursors")
 
-    rows = stage(
-        contract.with_reasons(page_ops.page_rows(pages, default_listener_id)), f"{run.staging}/pages"
-    )
-    batch_cols = [f.name for f in schemas.PLAY_BATCH.fields]
-    tagged = rows.where("has_track").select(*batch_cols, "reasons")
-    valid = contract.valid_plays(tagged)
-    rejected = contract.rejected_plays(tagged)
+def _counted(rows: DataFrame, path: str, schema: T.StructType | None = None) -> tuple[DataFrame, int]:
+    """Rows staged, and their number as counted while they were written."""
+    seen = Observation()
+    staged = stage(rows.observe(seen, F.count(F.lit(1)).alias("n")), path, schema)
+    return staged, seen.get["n"]
 
-    if gate == "batch":
-        contract.enforce_strict(tagged)
-    elif gate == "pages":
+
+def _append(
+    documents: DataFrame,
+    warehouse: Warehouse,
+    run: LoadRun,
+    tagged: DataFrame,
+    use_cursor: bool,
+    cap: int | None,
+    append_facts: bool,
+    whole_pages: bool,
+) -> bool:
+    """Load the tagged plays into the tables as they stand; False if another load came first, which undoes it."""
+    claim = warehouse.claim()
+    stored_facts, stored_tracks = warehouse.facts(), warehouse.tracks()
+    valid, rejected = contract.valid_plays(tagged), contract.rejected_plays(tagged)
+    if whole_pages:
         bad_pages = stage(contract.page_violations(tagged), f"{warehouse.root}/rejected_pages/run={run.run_id}")
         valid = valid.join(bad_pages.select("page_id").distinct(), "page_id", "left_anti")
+    candidates = loading.plays_after_cursor(valid, warehouse.cursors()) if use_cursor else valid
+    candidates, new_plays = _counted(candidates, f"{run.staging}/plays", schemas.PLAY_BATCH)
+    uncached, n_uncached = _counted(loading.uncached_track_ids(candidates, stored_tracks), f"{run.staging}/uncached")
 
-    candidates = loading.plays_after_cursor(valid, cursors) if use_cursor else valid
-    to_append = loading.new_facts(candidates, stored_facts)
-    if cap is not None:
-        to_append = loading.cap_per_listener(to_append, cap)
-    new_facts = stage(to_append, f"{run.staging}/facts", schemas.FACTS)
+    known = warehouse.rejected(REJECTED_SCHEMA).select("page_id", "item_pos")
+    tables = {
+        REJECTED: (rejected.join(known, ["page_id", "item_pos"], "left_anti"), REJECTED_SCHEMA),
+        TRACKS: (loading.new_tracks(loading.lookup_track_metadata(uncached, documents)), schemas.TRACKS),
+    }
+    if append_facts:
+        new_facts = loading.new_facts(candidates, stored_facts)
+        tables[FACTS] = new_facts if cap is None else loading.cap_per_listener(new_facts, cap), schemas.FACTS
+    written = {name: warehouse.append_for_load(name, *table, run.run_id) for name, table in tables.items()}
+    runs = {name: made for name, (made, _) in written.items() if made}
+    if runs and not warehouse.show(claim, runs):
+        warehouse.withdraw(runs)
+        return False
+    run.counts |= {
+        "new_plays": new_plays,
+        "facts_appended": written[FACTS][1] if append_facts else 0,
+        "uncached": n_uncached,
+        "tracks_appended": written[TRACKS][1],
+        "unresolved": n_uncached - written[TRACKS][1],
+    }
+    return True
 
-    uncached = stage(loading.uncached_track_ids(candidates, stored_tracks), f"{run.staging}/uncached")
-    new_tracks = stage(
-        loading.new_tracks(loading.lookup_track_metadata(uncached, documents)),
-        f"{run.staging}/tracks",
-        schemas.TRACKS,
-    )
 
-    known = warehouse.rejected(REJECTED_SCHEMA).select("page_id", "item_pos")
-    quarantine = rejected.join(known, ["page_id", "item_pos"], "left_anti")
-    if not quarantine.isEmpty():
-        warehouse.append(REJECTED, quarantine, REJECTED_SCHEMA)
-
-    tracks_appended = new_tracks.count()
-    if tracks_appended:
-        warehouse.append(TRACKS, new_tracks, schemas.TRACKS)
-    facts_appended = new_facts.count()
-    if append_facts and facts_appended:
-        warehouse.append(FACTS, new_facts, schemas.FACTS)
-
-    page_summary = rows.select("page_id", "status", "n_items").dropDuplicates(["page_id"]).agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(F.col("status") != page_ops.OK).alias("bad_pages"),
-        F.coalesce(F.sum("n_items"), F.lit(0)).cast("long").alias("items"),
-    ).first()
-    batch_summary = tagged.agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count_if(F.size("reasons") == 0).alias("valid"),
-        F.count_if(F.size("reasons") > 0).alias("rejected"),
-    ).first()
-    uncached_n = uncached.count()
-    run.counts = {
-        "pages": page_summary["pages"],
-        "bad_pages": page_summary["bad_pages"],
-        "items": page_summary["items"],
-        "plays": batch_summary["plays"],
-        "valid": batch_summary["valid"],
-        "rejected": batch_summary["rejected"],
-        "new_plays": candidates.count(),
-        "facts_appended": facts_appended if append_facts else 0,
-        "uncached": uncached_n,
-        "tracks_appended": tracks_appended,
-        "unresolved": uncached_n - tracks_appended,
+def with_totals(run: LoadRun, warehouse: Warehouse, documents: DataFrame) -> LoadRun:
+    """Add what only a report needs: documents that give no track, and the sizes of the tables."""
+    run.counts |= {
         "docs_skipped": track_ops.skipped_track_documents(documents).count(),
         "facts_total": warehouse.facts().count(),
         "tracks_total": warehouse.tracks().count(),
     }
-    fs.remove(spark, run.staging)
     return run
 
 

@@ -56,7 +56,7 @@ def test_incremental_run_and_rerun(spark, data_root, scale, work):
     warehouse, run = jobs.run_load(spark, folder, root=f"{work}/wh")
     assert_same_rows(spark_rows(warehouse.facts()), expected_facts, "facts")
     assert_same_rows(spark_rows(warehouse.tracks()), expected_tracks, "tracks")
-    assert run.counts["facts_total"] == len(expected_facts)
+    assert load.with_totals(run, warehouse, read_documents(spark, folder)).counts["facts_total"] == len(expected_facts)
     assert run.counts["valid"] + run.counts["rejected"] == run.counts["plays"]
     assert run.counts["unresolved"] == run.counts["uncached"] - run.counts["tracks_appended"]
 
