@@ -2,9 +2,10 @@
 
 Patterns find e-mail and IP addresses, card and phone numbers. A word can reveal
 such an entity too: when most documents that have the word also have the entity,
-wherever in the text, whoever reads the word can guess the entity. That share of
-the word's documents doesn't depend on the corpus's size; words that reach a
-fixed limit are sanitised as well. All of it is built-in functions.
+wherever in the text, whoever reads the word can guess the entity. What counts is
+that the word makes the entity both likely and much likelier than it is anywhere: an
+address in the footer of most documents is revealed by no word. Neither share
+depends on the corpus's size. All of it is built-in functions.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ CONTEXT = 120  # characters on either side of an entity that tell copies of one
 AROUND = 10  # words on either side of a word that do the same for it
 CONTEXTS = 3  # different surroundings that an entity and a word must have in common documents; copies of one text are one
 DISCLOSURE = 0.5  # share of a word's documents that have the entity, from which on the word reveals it
+GAIN = 3.0  # times the share of all documents that have the entity, which that share must reach too
 
 _SPAN = "struct<start:int,kind:int,last:int,value:string,near:string>"
 
@@ -82,7 +84,7 @@ def _words(text: str) -> Column:
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``term``s of which at least the share ``DISCLOSURE`` of all documents have the same entity.
+    """``term``s of which at least the share ``DISCLOSURE`` of all documents, and ``GAIN`` times the usual share, have the same entity.
 
     Only documents with an entity in several surroundings are searched for such
     words, and only words that mostly stand in these documents are paired with
@@ -108,7 +110,9 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         "entity", "term", "of_term", F.lit(None).cast("long").alias("around"), "context", F.lit(0).alias("both"))
     pairs = whole.unionByName(near).groupBy("entity", "term", "of_term").agg(
         F.count_distinct("around").alias("around"), F.count_distinct("context").alias("contexts"), F.sum("both").alias("both"))
-    return pairs.where((F.greatest("around", "contexts") >= CONTEXTS) & (F.col("both") >= DISCLOSURE * F.col("of_term"))).select("term").distinct()
+    pairs = pairs.where((F.greatest("around", "contexts") >= CONTEXTS) & (F.col("both") >= DISCLOSURE * F.col("of_term")))
+    usual = spots.select("doc_id", "entity").distinct().groupBy("entity").agg((F.count("*") / F.lit(float(max(1, docs.count())))).alias("usual"))
+    return pairs.join(usual, "entity").where(F.col("both") >= GAIN * F.col("usual") * F.col("of_term")).select("term").distinct()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

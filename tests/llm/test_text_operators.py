@@ -187,6 +187,15 @@ def test_size_of_the_corpus_does_not_change_what_reveals(spark):
         assert revealing(spark, texts + ["note"] * more) == {"zorro"}
 
 
+def test_address_in_most_documents_takes_no_word_with_it(spark):
+    """Made-up people: a footer's address stands in seven of ten texts, a nickname by another address only."""
+    rng = random.Random(8)
+    words = [f"{a}{b}{c}" for a in ("ba", "ce", "di", "fo") for b in ("lm", "nt", "rs", "gu", "ha") for c in ("a", "o")]
+    texts = [" ".join(rng.choices(words, k=30)) + (" contact desk@ex.org" if i % 10 < 7 else "") for i in range(300)]
+    texts += [f"{chr(97 + i) * 4} zorro jo@ex.org {chr(107 + i) * 4}" for i in range(6)]
+    assert revealing(spark, texts) == {"zorro"}
+
+
 def test_source_mix(docs, nothing):
     sources = {d: (source, len(cut(t))) for d, t, _, source, *_ in corpus()}
     rows, by = mixing.mix(docs, F.array("source")).collect(), collections.defaultdict(list)
