@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ class IngestBatch:
         path = wh.append(name, rows, schema, prefix)
         return wh.read_run(path, schema)
 
-    def __call__(self, pages: DataFrame, epoch_id: int) -> None:
+    def __call__(self, pages: DataFrame, epoch_id: int, batch_start: datetime | None = None) -> None:
         spark = pages.sparkSession
         use_utc(spark)
         wh = self.warehouse
@@ -133,7 +134,7 @@ class IngestBatch:
         new_tracks = self._once(TRACKS, epoch_id, tracks, schemas.TRACKS)
         new_facts = self._once(FACTS, epoch_id, facts, schemas.FACTS)
         if self.views is not None:
-            self.views.update(epoch_id, new_facts, new_tracks, self.stream(spark))
+            self.views.update(epoch_id, new_facts, new_tracks, self.stream(spark), batch_start)
         # A replayed batch may have been stopped after its appends, so what counts is that it has any.
         if self.stats_path and not (new_tracks.isEmpty() and new_facts.isEmpty()):
             document = charts.publish_stats(wh.facts(), wh.tracks(), self.as_of)
@@ -172,6 +173,36 @@ def start_ingest(
     return writer.start()
 
 
+class InFetchOrder:
+    """A ``foreachBatch`` function that hands pages on by the stretch of time they were fetched in.
+
+    Spark chooses a micro-batch's files by their modification times, which need
+    not follow the fetches. So each micro-batch takes all that has landed, and is
+    cut here: ``step`` gets every stretch by itself, in order, under a number of
+    its own. A micro-batch that is replayed finds the stretches it finished.
+    """
+
+    def __init__(self, step: IngestBatch):
+        self.step = step
+
+    def __call__(self, pages: DataFrame, epoch_id: int) -> None:
+        for (start,) in pages.select(landing.STRETCH).distinct().orderBy(landing.STRETCH).collect():
+            own = pages.where(F.col(landing.STRETCH) == start).drop(landing.STRETCH)
+            self.step(own, start // 3600 * 1_000_000 + epoch_id, datetime.fromtimestamp(start, timezone.utc))
+
+
+def start_in_fetch_order(
+    spark: SparkSession, landing_folder: str, warehouse: Warehouse, documents: DataFrame, checkpoint: str, views: StreamViews | None = None
+) -> StreamingQuery:
+    """Take in pages landed by ``landing.land_by_fetch_time``, one stretch after another; stops once all are in."""
+    use_utc(spark)
+    if views is not None:
+        views.seed()
+    stream = spark.readStream.schema(landing.STRETCHES).option("maxFileAge", MAX_FILE_AGE).parquet(landing_folder)
+    step = InFetchOrder(IngestBatch(warehouse, documents, views=views, checkpoint=checkpoint))
+    return stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def start_dedup_within_watermark(
     spark: SparkSession,
     landing_folder: str,
@@ -203,4 +234,4 @@ def start_dedup_within_watermark(
     )
 
 
-__all__ = ["IngestBatch", "landed_stream", "start_dedup_within_watermark", "start_ingest"]
+__all__ = ["IngestBatch", "landed_stream", "start_dedup_within_watermark", "start_in_fetch_order", "start_ingest"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators import charts, loading
-from encore.plans import load, schedule
+from encore.plans import jobs, load, schedule
 from encore.sources import claims, fs, merging
 from encore.sources.tables import FACTS, TRACKS, Warehouse, read_documents, read_pages
 from tests import oracle
@@ -116,6 +116,15 @@ def test_merging_changes_no_row(spark, sf0001, scheduled, monkeypatch):
     assert again.counts["facts_appended"] == len(expected)
 
 
+def test_refreshed_warehouse_is_what_gets_published(spark, sf0001):
+    pages, facts, tracks, lookups = (oracle.table(sf0001, t) for t in ("play_pages", "fact_listening_history", "dim_tracks", "track_documents"))
+    new = oracle.new_facts(pages, facts), oracle.new_tracks(pages, facts, tracks, lookups)
+    facts = facts + [dict(zip(FACT_FIELDS, f, strict=True)) for f in new[0]]
+    tracks = tracks + [dict(zip(TRACK_FIELDS, t, strict=True)) for t in new[1]]
+    expected = document(dt.datetime(2025, 1, 3), facts, tracks)[1:]
+    assert_same_rows(spark_rows(jobs.refresh_and_publish(spark, sf0001)), [expected], "document")
+
+
 def test_load_that_another_one_overtakes_starts_over(spark, sf0001, work, monkeypatch):
     """The second load runs whole just before the first would show what it wrote."""
     warehouse = Warehouse(spark, work, snapshot=sf0001)

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
+import os
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
+from encore import schemas
 from encore.operators import charts, history, loading
 from encore.operators import pages as page_ops
 from encore.plans import streams
 from encore.plans.load import REJECTED_SCHEMA
 from encore.sources import landing
 from encore.sources.tables import Warehouse, read_documents, read_pages
-from encore.streaming.ingest import IngestBatch, landed_stream, start_ingest
+from encore.streaming.ingest import IngestBatch, landed_stream, start_in_fetch_order, start_ingest
 from encore.streaming.views import StreamViews
 from tests import oracle
 from tests.compare import assert_same_rows, spark_rows
 
 
-def expected_stream_facts(folder):
-    pages, facts = oracle.table(folder, "play_pages"), oracle.table(folder, "fact_listening_history")
+def expected_stream_facts(folder, pages=None):
+    pages, facts = pages or oracle.table(folder, "play_pages"), oracle.table(folder, "fact_listening_history")
     stored = {(f["listener_id"], f["played_at"]) for f in facts}
     best = {}
     for r in oracle.valid_plays(pages):
@@ -32,8 +38,8 @@ def expected_stream_facts(folder):
     return rows
 
 
-def expected_stream_tracks(folder):
-    pages, tracks = oracle.table(folder, "play_pages"), oracle.table(folder, "dim_tracks")
+def expected_stream_tracks(folder, pages=None):
+    pages, tracks = pages or oracle.table(folder, "play_pages"), oracle.table(folder, "dim_tracks")
     docs = oracle.table(folder, "track_documents")
     facts = oracle.table(folder, "fact_listening_history")
     return oracle.track_tuples(tracks) + oracle.new_tracks(pages, facts, tracks, docs, plays=oracle.valid_plays(pages))
@@ -84,11 +90,55 @@ def test_stream_views_equal_batch_reports(spark, restarted):
     assert_same_rows(
         spark_rows(views.rolling_charts()), spark_rows(charts.rolling_chart_snapshots(facts, tracks)), "charts"
     )
-    published = spark.read.schema("last_updated string, total_listening_time string").json(run.stats_path)
-    direct = charts.publish_stats(facts, tracks, streams.REPORT_AS_OF).select("last_updated", "total_listening_time")
+    published = spark.read.schema(schemas.STATS_DOCUMENT).json(run.stats_path)
+    direct = charts.publish_stats(facts, tracks, streams.REPORT_AS_OF)
+    assert len(direct.first().top_tracks_weekly) == 5
     assert_same_rows(spark_rows(published), spark_rows(direct), "stats")
 
 
+def expected_chart_log(folder):
+    """Every window's plays counted anew after each stretch of pages."""
+    stretches, read, before, log = collections.defaultdict(list), [], {}, []
+    for page in oracle.table(folder, "play_pages"):
+        at = oracle.naive(page["fetched_at"])
+        stretches[at.replace(hour=at.hour // 12 * 12, minute=0, second=0, microsecond=0)].append(page)
+
+    def windows(facts, tracks):
+        artist, out = {t[0]: t[2] for t in tracks}, collections.defaultdict(collections.Counter)
+        for f in facts:
+            if f[2] in artist:
+                slot = f[4].replace(hour=f[4].hour // 12 * 12, minute=0, second=0, microsecond=0)
+                for i in range(14):
+                    out[slot - dt.timedelta(hours=12 * i)][artist[f[2]]] += 1
+        return out
+
+    before = windows(oracle.stored_tuples(oracle.table(folder, "fact_listening_history")), oracle.track_tuples(oracle.table(folder, "dim_tracks")))
+    for start in sorted(stretches):
+        read += stretches[start]
+        now = windows(expected_stream_facts(folder, read), expected_stream_tracks(folder, read))
+        for window, plays in now.items():
+            if plays.total() > before.get(window, collections.Counter()).total():
+                best = sorted(plays.items(), key=lambda p: (-p[1], p[0] is None, p[0] or ""))[:5]
+                log += [(start, window, window + dt.timedelta(days=7), i, *p) for i, p in enumerate(best, 1)]
+        before = now
+    return log
+
+
+def test_chart_log_in_fetch_order_over_a_restart(spark, sf0001, work):
+    """The later pages land first, all files get one modification time, and the stream stops in between."""
+    pages, views = read_pages(spark, sf0001), StreamViews(Warehouse(spark, f"{work}/wh", snapshot=sf0001), charts_only=True)
+    cut = dt.datetime(2025, 1, 2)
+    for part in (pages.where(F.col("fetched_at") < F.lit(cut)), pages.where(F.col("fetched_at") >= F.lit(cut))):
+        for half in (part.where("day(fetched_at) % 2 = 0"), part.where("day(fetched_at) % 2 = 1")):
+            landing.land_by_fetch_time(half, f"{work}/landing")
+        for file in pathlib.Path(f"{work}/landing").rglob("*.parquet"):
+            os.utime(file, (1_700_000_000, 1_700_000_000))
+        start_in_fetch_order(spark, f"{work}/landing", views.wh, read_documents(spark, sf0001), f"{work}/checkpoint", views).awaitTermination()
+    assert_same_rows(spark_rows(views.chart_log()), expected_chart_log(sf0001), "log")
+    assert_same_rows(spark_rows(views.wh.facts()), expected_stream_facts(sf0001), "facts")
+    assert_same_rows(spark_rows(views.rolling_charts()), spark_rows(charts.rolling_chart_snapshots(views.wh.facts(), views.wh.tracks())), "newest charts")
+
+
 def test_replayed_micro_batch_takes_effect_once(spark, sf001, work):
     wh = Warehouse(spark, f"{work}/wh", snapshot=sf001)
     folder = f"{work}/landing"
@@ -135,7 +185,9 @@ def test_stream_reads_files_in_fetch_order(spark, sf0001, work):
 
 def test_dedup_within_watermark_keeps_one_row_per_key(spark, sf0001):
     out = streams.stream_dedup_watermark(spark, sf0001)
-    assert out.count() == out.select("listener_id", "played_at").distinct().count()
+    valid = {(r["listener_id"], r["played_at"]) for r in oracle.valid_plays(oracle.table(sf0001, "play_pages"))}
+    keys = [(r.listener_id, r.played_at) for r in out.collect()]
+    assert len(keys) == len(set(keys)) > 0.9 * len(valid) and set(keys) <= valid
 
 
 def test_second_stream_with_new_checkpoint_loses_no_plays(spark, sf0001, work):
