@@ -136,6 +136,11 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         "doc_id", "base", F.when(F.col("told").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "told"))).alias("spans"))
 
 
+def counted(spans: Column, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*(F.lit(k) for k in KINDS))

@@ -88,7 +88,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
-    counts = (F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(privacy.PATTERNS))
+    counts = (privacy.counted(F.col("base"), kind).alias(f"n_{kind}") for kind in privacy.PATTERNS)
     return privacy.personal_spans(documents(spark, folder)).select(
         "doc_id", *counts, F.sha2(privacy.listed(F.col("base")), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))
 

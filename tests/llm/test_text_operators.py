@@ -12,7 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, fingerprints, graph, jaccard, lines, mixing, passages, privacy, quality, toxicity, warc
+from encore.llm import bpe, fingerprints, graph, jaccard, lines, mixing, passages, privacy, quality, queries, toxicity, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part string"
 
@@ -158,6 +158,14 @@ def test_personal_data(spark, docs, nothing):
     assert privacy.personal_spans(nothing).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """Made-up addresses and numbers: each kind a different number of times, in the order of the text."""
+    text = "4111 1111 1111 1111 jo@ex.org +1 (017) 555-7713 10.0.0.1 al@ex.org 10.0.0.2 io@ex.org"
+    spark.createDataFrame([(1, text), (2, "10.0.0.1"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, found)) == [(1, 3, 2, 1, 1), (2, 0, 1, 0, 0), (3, 0, 0, 0, 0)]
+
+
 def test_word_that_reveals_an_address_is_found_and_sanitised(spark):
     """Made-up people: the nickname stands by one address only, in different surroundings."""
     rows = [(i, f"note {chr(97 + i) * 4} by zorro of jo@ex.org on {chr(98 + i) * 5}") for i in range(6)] + [(9, "then zorro left"), *((20 + i, "note by of on then") for i in range(60))]
