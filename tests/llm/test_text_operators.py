@@ -160,7 +160,7 @@ def test_personal_data(spark, docs, nothing):
 
 def test_personal_data_is_counted_by_kind(spark, tmp_path):
     """Made-up addresses and numbers: each kind a different number of times, in the order of the text."""
-    text = "4111 1111 1111 1111 jo@ex.org +1 (017) 555-7713 10.0.0.1 al@ex.org 10.0.0.2 io@ex.org"
+    text = "4111 1111 1111 1111, jo@ex.org, +1 (017) 555-7713, 10.0.0.1, al@ex.org, 10.0.0.2, io@ex.org"
     spark.createDataFrame([(1, text), (2, "10.0.0.1"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
     assert sorted(map(tuple, found)) == [(1, 3, 2, 1, 1), (2, 0, 1, 0, 0), (3, 0, 0, 0, 0)]

@@ -212,3 +212,18 @@ def test_only_one_valid_json_object_is_a_page(spark, body, status):
     row = (1, 2, None, None, body)
     frame = spark.createDataFrame([row], "page_id long, listener_id long, fetched_at timestamp, after_ms long, body string")
     assert page_ops.read_play_pages(frame).first()["status"] == status
+
+
+def test_streams_land_many_pages_to_a_file(spark, sf001, work):
+    run = streams.prepare_stream(spark, sf001, root=work)
+    files = [f for f in pathlib.Path(run.landing).rglob("*") if f.is_file() and f.name[0] not in "._"]
+    assert 20 * len(files) < read_pages(spark, sf001).count()
+
+
+def test_streamed_tables_and_document_equal_batch_reading(spark, sf0001):
+    run = streams.run_stream(spark, sf0001, publish=True)
+    facts, tracks = run.warehouse.facts(), run.warehouse.tracks()
+    assert_same_rows(spark_rows(facts), expected_stream_facts(sf0001), "facts")
+    assert_same_rows(spark_rows(tracks), expected_stream_tracks(sf0001), "tracks")
+    published = spark.read.schema(schemas.STATS_DOCUMENT).json(run.stats_path)
+    assert_same_rows(spark_rows(published), spark_rows(charts.publish_stats(facts, tracks, streams.REPORT_AS_OF)), "stats")
