@@ -163,6 +163,7 @@ def test_landing_is_byte_exact_and_idempotent(spark, sf0001, work):
     meta = landing.read_landed(spark, folder).select("page_id", "listener_id", "fetched_at")
     want = [(p["page_id"], p["listener_id"], oracle.naive(p["fetched_at"])) for p in oracle.distinct_by(oracle.table(sf0001, "play_pages"), "page_id")]
     assert_same_rows(spark_rows(meta), want, "file names")
+    assert landing.read_landed(spark, folder).inputFiles() == [], "files are listed by the executors"
 
 
 def test_stream_reads_files_in_fetch_order(spark, sf0001, work):
