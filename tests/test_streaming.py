@@ -228,3 +228,12 @@ def test_streamed_tables_and_document_equal_batch_reading(spark, sf0001):
     assert_same_rows(spark_rows(tracks), expected_stream_tracks(sf0001), "tracks")
     published = spark.read.schema(schemas.STATS_DOCUMENT).json(run.stats_path)
     assert_same_rows(spark_rows(published), spark_rows(charts.publish_stats(facts, tracks, streams.REPORT_AS_OF)), "stats")
+
+
+def test_charts_kept_by_a_stream_leave_the_tracks_on_the_executors(spark, sf0001, work):
+    views = StreamViews(Warehouse(spark, work, snapshot=sf0001))
+    facts, tracks = views.wh.facts(), views.wh.tracks()
+    touched = views._touched_windows(facts, tracks.limit(0))
+    assert "Broadcast" not in touched._jdf.queryExecution().executedPlan().toString()
+    every = spark_rows(charts.rolling_chart_snapshots(facts, tracks))
+    assert_same_rows(spark_rows(views._refreshed_charts(0, touched).drop("epoch")), every, "charts")
