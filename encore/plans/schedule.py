@@ -50,6 +50,6 @@ def run_schedule(
             continue
         load_rows(batches.where(F.col("run_at") == second), documents, warehouse)
         run_at = datetime.fromtimestamp(second, timezone.utc)
-        document = charts.publish_from_counts(warehouse.daily_track_counts(), warehouse.facts(), warehouse.tracks(), run_at, days, k)
+        document = charts.publish_from_counts(warehouse.track_counts(), warehouse.facts(), warehouse.tracks(), run_at, days, k)
         warehouse.append(DOCUMENTS, document.select(F.lit(run_at).alias("run_at"), "*").coalesce(1), DOCUMENTS_SCHEMA, name)
     return warehouse.table(DOCUMENTS, DOCUMENTS_SCHEMA)

@@ -157,3 +157,15 @@ def test_only_one_can_claim_a_number(spark, work):
     assert fs.rename_if_free(spark, path(f"file://{work}/x"), path(f"file://{work}/z"))
     assert not fs.rename_if_free(spark, path(f"file://{work}/y"), path(f"file://{work}/z"))
     assert fs.read_text(spark, f"{work}/z") == "x"
+
+
+def test_documents_do_not_merge_all_counts(spark, sf0001, work, monkeypatch):
+    """A document adds up the counts as the loads left them; only a reader of the summary merges them."""
+    warehouse, pages = Warehouse(spark, work, snapshot=sf0001), read_pages(spark, sf0001)
+    first = pages.agg(F.min("fetched_at")).first()[0]
+    with monkeypatch.context() as unmerged:
+        unmerged.setattr(warehouse, "daily_track_counts", lambda: 1 / 0)
+        published = schedule.run_schedule(pages.where(F.col("fetched_at") < F.lit(first + dt.timedelta(hours=24))), read_documents(spark, sf0001), warehouse)
+    last = max(spark_rows(published))
+    direct = charts.publish_stats(warehouse.facts(), warehouse.tracks(), last[0])
+    assert_same_rows([last[1:]], spark_rows(direct), "document")
