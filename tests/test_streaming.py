@@ -237,3 +237,12 @@ def test_charts_kept_by_a_stream_leave_the_tracks_on_the_executors(spark, sf0001
     assert "Broadcast" not in touched._jdf.queryExecution().executedPlan().toString()
     every = spark_rows(charts.rolling_chart_snapshots(facts, tracks))
     assert_same_rows(spark_rows(views._refreshed_charts(0, touched).drop("epoch")), every, "charts")
+
+
+def test_landed_files_are_small_enough_to_share_out(spark, sf0001, work, monkeypatch):
+    monkeypatch.setattr(landing, "PAGES_PER_FILE", 20)
+    pages = read_pages(spark, sf0001)
+    landing.land_by_fetch_time(pages, work, 7 * 24)
+    landed = spark.read.parquet(work)
+    assert landed.count() == pages.count() > 60
+    assert landed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 20
