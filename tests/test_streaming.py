@@ -17,7 +17,7 @@ from encore.plans import streams
 from encore.plans.load import REJECTED_SCHEMA
 from encore.sources import landing
 from encore.sources.tables import Warehouse, read_documents, read_pages
-from encore.streaming.ingest import IngestBatch, landed_stream, start_in_fetch_order, start_ingest
+from encore.streaming.ingest import IngestBatch, InFetchOrder, landed_stream, start_in_fetch_order, start_ingest
 from encore.streaming.views import StreamViews
 from tests import oracle
 from tests.compare import assert_same_rows, spark_rows
@@ -246,3 +246,22 @@ def test_landed_files_are_small_enough_to_share_out(spark, sf0001, work, monkeyp
     landed = spark.read.parquet(work)
     assert landed.count() == pages.count() > 60
     assert landed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 20
+
+
+def test_pages_of_all_stretches_are_parsed_once(spark, sf0001, work):
+    pages, taken = read_pages(spark, sf0001), []
+
+    class Recording(IngestBatch):
+        def take_in(self, tagged, epoch_id, batch_start=None):
+            taken.append((batch_start, spark_rows(tagged.select("page_id", "item_pos", "fetched_at"))))
+            assert "from_json" not in tagged._jdf.queryExecution().executedPlan().toString()
+
+    landing.land_by_fetch_time(pages, f"{work}/landing", 7 * 24)
+    landed = spark.read.schema(landing.STRETCHES).parquet(f"{work}/landing")
+    InFetchOrder(Recording(Warehouse(spark, f"{work}/wh"), read_documents(spark, sf0001)))(landed, 0)
+    starts = [start.replace(tzinfo=None) for start, _ in taken]
+    assert len(starts) > 1 and starts == sorted(starts)
+    for start, (_, rows) in zip(starts, taken):
+        assert all(start <= fetched < start + dt.timedelta(days=7) for _, _, fetched in rows)
+    plays = page_ops.flatten_plays(pages, with_fetch=True).select("page_id", "item_pos", "fetched_at")
+    assert_same_rows([row for _, rows in taken for row in rows], spark_rows(plays), "plays")
