@@ -17,7 +17,14 @@ from encore.plans import streams
 from encore.plans.load import REJECTED_SCHEMA
 from encore.sources import landing
 from encore.sources.tables import Warehouse, read_documents, read_pages
-from encore.streaming.ingest import IngestBatch, InFetchOrder, landed_stream, start_in_fetch_order, start_ingest
+from encore.streaming.ingest import (
+    IngestBatch,
+    InFetchOrder,
+    landed_stream,
+    start_dedup_within_watermark,
+    start_in_fetch_order,
+    start_ingest,
+)
 from encore.streaming.views import StreamViews
 from tests import oracle
 from tests.compare import assert_same_rows, spark_rows
@@ -191,6 +198,16 @@ def test_dedup_within_watermark_keeps_one_row_per_key(spark, sf0001):
     assert len(keys) == len(set(keys)) > 0.9 * len(valid) and set(keys) <= valid
 
 
+def test_keys_of_a_watermark_are_kept_in_few_partitions(spark, sf0001, work):
+    session, before = spark.newSession(), "50"
+    session.conf.set("spark.sql.shuffle.partitions", before)
+    read_pages(session, sf0001).write.parquet(f"{work}/pages")
+    start_dedup_within_watermark(session, f"{work}/pages", f"{work}/out", f"{work}/checkpoint", state_partitions=3).awaitTermination()
+    kept = [p.name for p in pathlib.Path(f"{work}/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert sorted(kept) == ["0", "1", "2"]
+    assert session.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_second_stream_with_new_checkpoint_loses_no_plays(spark, sf0001, work):
     """Two streams of one batch each, both numbered 0, into the same warehouse."""
     wh = Warehouse(spark, f"{work}/wh", snapshot=sf0001)
